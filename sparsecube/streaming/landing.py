@@ -54,14 +54,16 @@ def upsert_batch(batch: DataFrame, table_path: str) -> None:
     merged.repartition("code", "slice_id").write.mode("overwrite").partitionBy("code").parquet(table_path)
 
 
-def stream_land_cells(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the landing stream over every file available under ``source_path``
-    and return the resulting cell table (read back from ``table_path``)."""
+def stream_land_cells(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
+                      file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+    """Run the landing stream over every landed file under the folder
+    ``source_dir`` whose name matches ``file_glob`` and return the resulting
+    cell table (read back from ``table_path``)."""
     stream = (
         spark.readStream.schema(LANDED_SCHEMA)
+        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_path)
+        .parquet(source_dir)
     )
     query = (
         stream.writeStream.foreachBatch(lambda df, _epoch: upsert_batch(df, table_path))
