@@ -16,19 +16,27 @@ from sparsecube.operators import hierarchy as H
 from sparsecube.operators import registry as G
 from sparsecube.operators import select as S
 from sparsecube.plans.inputs import classified, documents, gazetteer, table
+from sparsecube.sinks import tables as T
+from sparsecube.sinks.storage import fresh_dir, read_current, write_version
 from sparsecube.sources import metadata as M
 
 
 # ---------------------------------------------------------------- ingestion
 
-def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The published catalogue with trimmed codes and published positions."""
-    return C.ingest_catalog(table(spark, root, "indicator_list"))
+def ingest_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The published catalogue with trimmed codes and published positions,
+    written as the catalogue table (under ``out``, else a fresh folder)."""
+    rows = C.ingest_catalog(table(spark, root, "indicator_list"))
+    return T.write_table(rows, out or fresh_dir(spark, "catalog"))
 
 
-def ingest_indicators(spark: SparkSession, root: str) -> DataFrame:
-    """One indicator record per current metadata document."""
-    return M.indicator_rows(documents(spark, root))
+def ingest_indicators(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One indicator record per current metadata document, written as the
+    indicators table; codes whose fetches all failed or do not parse are
+    written, with the reason, to the ``quarantine`` table beside it."""
+    base = (out or fresh_dir(spark, "indicators")).rstrip("/")
+    T.write_table(M.failed_fetches(table(spark, root, "indicator_meta")), f"{base}/quarantine")
+    return T.write_table(M.indicator_rows(documents(spark, root)), f"{base}/indicators")
 
 
 def metadata_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -36,20 +44,24 @@ def metadata_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return M.failed_fetches(table(spark, root, "indicator_meta"))
 
 
-def ingest_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """One row per dimension of every current document."""
-    return M.dimension_rows(documents(spark, root)).select("code", "dim_index", "dim_code", "label", "n_options")
+def ingest_dimensions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per dimension of every current document, written as the
+    dimensions table."""
+    rows = M.dimension_rows(documents(spark, root)).select("code", "dim_index", "dim_code", "label", "n_options")
+    return T.write_table(rows, out or fresh_dir(spark, "dimensions"))
 
 
-def ingest_options(spark: SparkSession, root: str) -> DataFrame:
-    """One row per option of every dimension, in published order."""
+def ingest_options(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per option of every dimension, in published order, written as
+    the options table."""
     opts = M.option_rows(M.dimension_rows(documents(spark, root)))
-    return opts.select("code", "dim_index", "option_pos", "option_id", "label", "offset", "parent_id")
+    rows = opts.select("code", "dim_index", "option_pos", "option_id", "label", "offset", "parent_id")
+    return T.write_table(rows, out or fresh_dir(spark, "options"))
 
 
-def ingest_domain_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Top domains with cleaned names in name order."""
-    return C.ingest_domain_tree(table(spark, root, "domain_nodes"))
+def ingest_domain_tree(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Top domains with cleaned names in name order, written as the nodes table."""
+    return T.write_table(C.ingest_domain_tree(table(spark, root, "domain_nodes")), out or fresh_dir(spark, "nodes"))
 
 
 # ---------------------------------------------------------------- labels
@@ -235,9 +247,12 @@ def registry_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_registry(spark: SparkSession, root: str) -> DataFrame:
-    """One registry record per catalogued indicator."""
-    return G.build_registry(registry_records(spark, root))
+def build_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One registry record per catalogued indicator, failed codes as
+    ``error`` records, written as a new version of the registry table."""
+    base = out or fresh_dir(spark, "registry")
+    write_version(registry_records(spark, root), base)
+    return G.build_registry(read_current(spark, base))
 
 
 def classify_families(spark: SparkSession, root: str) -> DataFrame:
@@ -251,11 +266,19 @@ def carry_validation(spark: SparkSession, root: str) -> DataFrame:
     return G.carry_validation(fresh, table(spark, root, "registry_prev"))
 
 
-def merge_registry(spark: SparkSession, root: str) -> DataFrame:
-    """The saved registry upserted with freshly built records."""
-    return G.merge_registry(
+def merge_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The saved registry upserted with freshly built records.
+
+    The merge is written as a new version of the table at ``out``; readers
+    take the newest committed version, so a run stopped mid-write leaves the
+    previous registry in force and a rerun writes the same rows again.
+    """
+    merged = G.merge_registry(
         table(spark, root, "registry_prev"), table(spark, root, "indicator_list"), registry_records(spark, root)
     )
+    base = out or fresh_dir(spark, "merged-registry")
+    write_version(merged, base)
+    return read_current(spark, base).select(*merged.columns)
 
 
 def size_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -17,13 +17,24 @@ from sparsecube.operators import quality as Q
 from sparsecube.operators import reshape as R
 from sparsecube.operators import select as S
 from sparsecube.plans.inputs import LARGEST_LOCALITY_CUBE, cells, classified, documents, gazetteer, table
+from sparsecube.sinks import tables as T
+from sparsecube.sinks.storage import fresh_dir
 
 
 # ---------------------------------------------------------------- landing
 
-def load_cells(spark: SparkSession, root: str) -> DataFrame:
-    """The typed cell table: latest landing per line, good lines only."""
-    return CE.load_cells(cells(spark, root), documents(spark, root))
+def load_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The typed cell table: latest landing per line, good lines only.
+
+    Written under ``out`` (else a fresh folder) as the ``cells`` table,
+    partitioned by code, with the lines of a wrong label count in the
+    ``quarantine`` table beside it. Both writes replace only the partitions
+    they hold, so rerunning over the same landings leaves the same tables.
+    """
+    base = (out or fresh_dir(spark, "cells")).rstrip("/")
+    obs, docs = cells(spark, root), documents(spark, root)
+    T.write_table(CE.quarantined_lines(obs, docs), f"{base}/quarantine", partition_by=["code"])
+    return T.write_cells(CE.load_cells(obs, docs), f"{base}/cells")
 
 
 def consolidate_slices(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,26 @@ from sparsecube.sinks.storage import exists, read_current, write_version
 BOM = "﻿"
 
 
+# ---------------------------------------------------------------- plain tables
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                max_records_per_file: int = 5_000_000) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path``, replacing what was there,
+    and return the table read back with the input's column order.
+
+    With ``partition_by`` only the partitions present in ``df`` are replaced
+    (dynamic partition overwrite), so rerunning a load over the same input
+    rewrites the same partitions with the same rows.
+    """
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+    if partition_by:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
 # ---------------------------------------------------------------- CSV
 
 def export_csv(tidy: DataFrame, path: str, single_file: bool = False) -> DataFrame:
@@ -134,11 +154,11 @@ def publish_catalog(records: DataFrame, classified: DataFrame, territory: DataFr
 def write_cells(cells: DataFrame, path: str) -> DataFrame:
     """Write the cell table partitioned by code, replacing only the codes
     present in ``cells`` (dynamic partition overwrite), so a rerun over the
-    same input rewrites the same partitions with the same rows."""
-    spark = cells.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    cells.repartition("code", "slice_id").write.mode("overwrite").partitionBy("code").parquet(path)
-    return spark.read.parquet(path)
+    same input rewrites the same partitions with the same rows.
+
+    Rows are clustered by ``(code, slice_id)`` first, so each task writes few
+    files, and no single task holds a whole large indicator."""
+    return write_table(cells.repartition("code", "slice_id"), path, partition_by=["code"])
 
 
 def selection_hash(code, selection_text, last_updated) -> F.Column:
@@ -192,5 +212,5 @@ def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_upda
     return manifest
 
 
-__all__ = ["export_csv", "publish_table", "save_registry", "load_registry", "publish_catalog", "write_cells",
+__all__ = ["write_table", "export_csv", "publish_table", "save_registry", "load_registry", "publish_catalog", "write_cells",
            "write_slices", "selection_hash"]
