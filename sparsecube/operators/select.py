@@ -300,7 +300,7 @@ def resolve_dimensions(classified: DataFrame, keys: DataFrame) -> DataFrame:
         .when(F.col("_ns") > 1, F.lit("ambiguous"))
     )
     tier = (
-        F.when(F.col("key").cast("int").eqNullSafe(F.col("dim_index")), 1)
+        F.when(F.col("key").try_cast("int").eqNullSafe(F.col("dim_index")), 1)
         .when((k == "teritoriu") & F.col("is_territorial"), 2)
         .when(k == F.col("role"), 4)
         .when(exact, 5)
