@@ -17,46 +17,70 @@ from sparsecube.operators.cells import latest_lines
 from sparsecube.operators.layout import broadcast_layout, label_at
 
 
-def unit_year_cells(obs_cells: DataFrame, classified: DataFrame, unit_pos: str = "unit_dim") -> DataFrame:
-    """Latest landed lines with ``unit_label``, ``year`` and ``value``.
-
-    Lines of indicators without a time dimension, and lines whose time label
-    names no year, are dropped; ``unit_label`` is null without territory.
+def unit_year_cells(obs_cells: DataFrame, classified: DataFrame, unit_pos: str = "unit_dim",
+                    keep_labels: bool = False, total_label: str = "Total") -> DataFrame:
+    """Latest landed lines with ``unit_label``, ``year``, ``value`` and
+    ``at_total`` (every inner dimension's label is ``total_label``).
+
+    The labels a series needs are read before the landings are de-duplicated,
+    so the de-duplication shuffles a few short columns instead of every
+    line's whole label array (``keep_labels`` keeps the array for callers that
+    read more labels). Filtering happens after it, so the latest landing of a
+    line always wins. Lines of indicators without a time dimension, and lines
+    whose time label names no year, are dropped; ``unit_label`` is null
+    without territory.
     """
     layout = broadcast_layout(classified)
-    cells = latest_lines(obs_cells.select("code", "slice_id", "line_no", "labels", "value_text", "landed_at"))
-    joined = cells.join(layout, "code", "inner").where(F.col("time_dim").isNotNull())
-    out = joined.select(
-        "code", "slice_id", "line_no", "labels", "landed_at", "inner_dims", "locality_dim", "unit_dim", "place_dim",
+    joined = obs_cells.select("code", "slice_id", "line_no", "labels", "value_text", "landed_at").join(
+        layout, "code", "inner"
+    ).where(F.col("time_dim").isNotNull())
+    at_total = F.forall(
+        F.col("inner_dims"), lambda i: F.coalesce(F.try_element_at(F.col("labels"), i + 1) == total_label, F.lit(False))
+    )
+    cols = [
+        "code", "slice_id", "line_no", "landed_at", "locality_dim", "unit_dim", "place_dim", "territory_dim",
         label_at(unit_pos).alias("unit_label"),
         L.year_of(label_at("time_dim")).alias("year"),
         L.parse_value(F.col("value_text")).alias("value"),
-    )
-    return out.where(F.col("year").isNotNull())
+        at_total.alias("at_total"),
+    ] + (["labels"] if keep_labels else [])
+    latest = latest_lines(joined.select(*cols))
+    return latest.where(F.col("year").isNotNull())
 
 
 def series_coverage(rows: DataFrame, keys: list[str], scope: list[str]) -> DataFrame:
     """Coverage per ``keys`` from rows with ``year`` and ``value``.
 
-    ``scope`` names the columns within which missing years are counted: a
-    year is missing for a unit when some unit of the same scope has it.
-    Extremes skip null values; their year is the earliest year holding them.
+    ``scope`` (a prefix of ``keys``) names the columns within which missing
+    years are counted: a year is missing for a unit when some unit of the
+    same scope has it. Extremes skip null values; their year is the earliest
+    year holding them.
+
+    The lines are aggregated once, per ``(keys, year)`` with map-side partial
+    aggregation; everything after works on that aggregate, whose size per
+    indicator is its units times its years whatever the number of lines. It
+    is shuffled once, by ``scope``, and the per-unit window and grouping reuse
+    that partitioning.
     """
     per_year = rows.groupBy(*keys, "year").agg(F.min("value").alias("_mn"), F.max("value").alias("_mx"))
+    in_scope = Window.partitionBy(*scope)
     unit = Window.partitionBy(*keys)
-    marked = per_year.withColumn("_omin", F.min("_mn").over(unit)).withColumn("_omax", F.max("_mx").over(unit))
+    marked = (
+        per_year.withColumn("_scope_years", F.size(F.collect_set("year").over(in_scope)))
+        .withColumn("_omin", F.min("_mn").over(unit))
+        .withColumn("_omax", F.max("_mx").over(unit))
+    )
     per_unit = marked.groupBy(*keys).agg(
         F.min("year").cast("int").alias("first_year"),
         F.max("year").cast("int").alias("last_year"),
         F.count("*").alias("n_years"),
+        F.first("_scope_years").alias("_scope_years"),
         F.first("_omin", ignorenulls=True).alias("min_value"),
         F.min(F.when(F.col("_mn") == F.col("_omin"), F.col("year"))).cast("int").alias("min_year"),
         F.first("_omax", ignorenulls=True).alias("max_value"),
         F.min(F.when(F.col("_mx") == F.col("_omax"), F.col("year"))).cast("int").alias("max_year"),
     )
-    scope_years = per_year.groupBy(*scope).agg(F.count_distinct("year").alias("_scope_years"))
-    out = per_unit.join(scope_years, scope, "inner")
-    return out.withColumn("missing_years", F.col("_scope_years") - F.col("n_years")).drop("_scope_years")
+    return per_unit.withColumn("missing_years", F.col("_scope_years") - F.col("n_years")).drop("_scope_years")
 
 
 def coverage(obs_cells: DataFrame, classified: DataFrame) -> DataFrame:
@@ -81,13 +105,10 @@ def coverage(obs_cells: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
-def total_cells(rows: DataFrame, total_label: str = "Total") -> DataFrame:
+def total_cells(rows: DataFrame) -> DataFrame:
     """Rows whose labels at every inner dimension (not territory, time or
-    unit of measure) are exactly ``total_label``."""
-    at_total = F.forall(
-        F.col("inner_dims"), lambda i: F.coalesce(F.try_element_at(F.col("labels"), i + 1) == total_label, F.lit(False))
-    )
-    return rows.where(at_total)
+    unit of measure) are the total."""
+    return rows.where("at_total")
 
 
 def locality_coverage(obs_cells: DataFrame, classified: DataFrame, code: str) -> DataFrame:
@@ -116,7 +137,7 @@ def county_series_totals(obs_cells: DataFrame, classified: DataFrame, code: str)
     still hold several rows, the latest landed one wins.
     """
     cells = obs_cells.where(F.col("code") == code)
-    rows = total_cells(unit_year_cells(cells, classified, unit_pos="locality_dim"))
+    rows = total_cells(unit_year_cells(cells, classified, unit_pos="locality_dim", keep_labels=True))
     rows = rows.where(L.is_exact_total(F.col("unit_label")) & F.col("territory_dim").isNotNull())
     county_pos = _county_position(classified, code)
     rows = rows.join(county_pos, "code", "inner").withColumn("county", label_at("county_dim"))
@@ -136,11 +157,18 @@ def _county_position(classified: DataFrame, code: str) -> DataFrame:
 
 def catalog_coverage(obs_cells: DataFrame, classified: DataFrame) -> DataFrame:
     """Per indicator with territory and time: units, years, and how many
-    units hold every one of the indicator's years (null values count)."""
+    units hold every one of the indicator's years (null values count).
+
+    Lines are reduced once to distinct ``(code, unit, year)``; the year count
+    of each indicator is a window over that small result, partitioned by
+    code, which the per-unit and per-code groupings then reuse."""
     rows = unit_year_cells(obs_cells, classified, unit_pos="place_dim").where(F.col("place_dim").isNotNull())
-    unit_years = rows.groupBy("code", "unit_label").agg(F.count_distinct("year").alias("_years"))
-    code_years = rows.groupBy("code").agg(F.count_distinct("year").alias("n_years"))
-    out = unit_years.join(code_years, "code").groupBy("code").agg(
+    unit_years = rows.select("code", "unit_label", "year").distinct()
+    marked = unit_years.withColumn("n_years", F.size(F.collect_set("year").over(Window.partitionBy("code"))))
+    per_unit = marked.groupBy("code", "unit_label").agg(
+        F.count("*").alias("_years"), F.first("n_years").alias("n_years")
+    )
+    out = per_unit.groupBy("code").agg(
         F.count("*").alias("n_units"),
         F.first("n_years").alias("n_years"),
         F.count_if(F.col("_years") == F.col("n_years")).alias("full"),
