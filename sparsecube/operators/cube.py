@@ -269,17 +269,19 @@ def standardize(facts: DataFrame, dims: list[Dim], gazetteer: DataFrame, prune:
 
 def extract(obs_cells: DataFrame, docs: DataFrame, classified: DataFrame, gazetteer: DataFrame, code: str,
             level: str | None = "finest", levels=None, select: dict | None = None, tidy: bool = True,
-            vocab: Vocabulary = DEFAULT) -> DataFrame:
+            vocab: Vocabulary = DEFAULT, options: DataFrame | None = None) -> DataFrame:
     """Observations of one indicator after option selection and a territorial
     level, with derived territory and year columns unless ``tidy`` is off.
 
     Selections on different dimensions combine with AND; a level the
-    selection leaves no option for is an error.
+    selection leaves no option for is an error. ``options`` may pass in the
+    indicator's :func:`cube_options` when the caller already has them.
     """
     dims = cube_dimensions(classified, code, vocab)
     if not dims:
         raise KeyError(f"{code} has no dimensions or no usable metadata")
-    options = cube_options(docs, classified, gazetteer, code, vocab)
+    if options is None:
+        options = cube_options(docs, classified, gazetteer, code, vocab)
     finest = _finest(options)
     kept: dict[int, DataFrame] = {}
     seen = set()
@@ -345,7 +347,8 @@ def recommended_extract(obs_cells: DataFrame, docs: DataFrame, classified: DataF
     options = cube_options(docs, classified, gazetteer, code, vocab)
     select = recommended_selection(options, dims)
     finest = _finest(options)
-    return extract(obs_cells, docs, classified, gazetteer, code, level=finest, select=select, vocab=vocab)
+    return extract(obs_cells, docs, classified, gazetteer, code, level=finest, select=select, vocab=vocab,
+                   options=options)
 
 
 def check_selection(extracted: DataFrame, dims: list[Dim], selected: dict[int, int]) -> DataFrame:
