@@ -305,7 +305,8 @@ def extract(obs_cells: DataFrame, docs: DataFrame, classified: DataFrame, gazett
             kept[index] = opts if index not in kept else kept[index].join(
                 opts.select("option_pos"), "option_pos", "left_semi"
             )
-    cells = latest_lines(obs_cells.where(F.col("code") == code))
+    # the latest landing of each line, and only lines with one label per dimension
+    cells = latest_lines(obs_cells.where(F.col("code") == code)).where(F.size("labels") == len(dims))
     facts = to_facts(filter_cells(cells, kept), dims)
     return standardize(facts, dims, gazetteer, vocab=vocab) if tidy else facts
 
