@@ -151,14 +151,30 @@ def publish_catalog(records: DataFrame, classified: DataFrame, territory: DataFr
 
 # ---------------------------------------------------------------- cells and slices
 
+# Consecutive slices stored together under one partition of the cell table.
+# A slice is one landing (at most a request's cell budget), so a block stays
+# around a gigabyte whatever the size of its indicator.
+SLICE_BLOCK = 64
+
+
+def slice_block(slice_id) -> F.Column:
+    """The block of consecutive slices a slice is stored in."""
+    col = F.col(slice_id) if isinstance(slice_id, str) else slice_id
+    return F.floor(col / F.lit(SLICE_BLOCK)).cast("int")
+
+
 def write_cells(cells: DataFrame, path: str) -> DataFrame:
-    """Write the cell table partitioned by code, replacing only the codes
-    present in ``cells`` (dynamic partition overwrite), so a rerun over the
-    same input rewrites the same partitions with the same rows.
+    """Write the cell table partitioned by code and then by block of
+    consecutive slices, replacing only the partitions present in ``cells``
+    (dynamic partition overwrite): a rerun over the same input rewrites the
+    same partitions with the same rows, and an upsert of a few slices
+    rewrites their blocks, never a whole large indicator.
 
-    Rows are clustered by ``(code, slice_id)`` first, so each task writes few
-    files, and no single task holds a whole large indicator."""
-    return write_table(cells.repartition("code", "slice_id"), path, partition_by=["code"])
+    Rows are clustered by ``(code, slice_block)`` first, so each task writes
+    the files of one block."""
+    blocked = cells.withColumn("slice_block", slice_block("slice_id")).repartition("code", "slice_block")
+    write_table(blocked, path, partition_by=["code", "slice_block"])
+    return cells.sparkSession.read.parquet(path).select(*cells.columns)
 
 
 def selection_hash(code, selection_text, last_updated) -> F.Column:
@@ -212,5 +228,5 @@ def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_upda
     return manifest
 
 
-__all__ = ["write_table", "export_csv", "publish_table", "save_registry", "load_registry", "publish_catalog", "write_cells",
+__all__ = ["SLICE_BLOCK", "slice_block", "write_table", "export_csv", "publish_table", "save_registry", "load_registry", "publish_catalog", "write_cells",
            "write_slices", "selection_hash"]

@@ -3,9 +3,9 @@
 Landed files are read as a Structured Streaming source. Each micro-batch is
 merged into the cell table as an upsert: for every line key the latest
 landing wins, and rows are never removed otherwise. The merge rewrites only
-the ``code`` partitions the batch touches (dynamic partition overwrite), and
-the merged rows are checkpointed to the shared checkpoint folder first, so
-the write never reads the files it replaces. The stream's own checkpoint
+the ``(code, slice_block)`` partitions the batch touches (dynamic partition
+overwrite), and the merged rows are checkpointed to the shared checkpoint
+folder first, so the write never reads the files it replaces. The stream's own checkpoint
 records which files each batch consumed; a restarted stream replays at most
 the unfinished batch, and replaying it merges to the same rows.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from sparsecube.functions import labels as L
 from sparsecube.operators.cells import latest_lines
-from sparsecube.sinks.storage import exists
+from sparsecube.sinks.storage import checkpoint_root, exists
+from sparsecube.sinks.tables import slice_block
 
 CELL_COLUMNS = ("code", "slice_id", "line_no", "labels", "value", "landed_at")
 
@@ -39,19 +40,24 @@ def _typed(batch: DataFrame) -> DataFrame:
 
 
 def upsert_batch(batch: DataFrame, table_path: str) -> None:
-    """Merge one batch of landed lines into the cell table at ``table_path``."""
+    """Merge one batch of landed lines into the cell table at ``table_path``.
+
+    Only the ``(code, slice_block)`` partitions the batch touches are read,
+    merged and rewritten, so the work of a batch follows its own size.
+    """
     spark = batch.sparkSession
-    incoming = _typed(batch)
+    incoming = _typed(batch).withColumn("slice_block", slice_block("slice_id"))
     if exists(spark, table_path):
-        touched = incoming.select("code").distinct()
-        current = spark.read.parquet(table_path).join(F.broadcast(touched), "code", "left_semi")
-        merged = latest_lines(current.select(*CELL_COLUMNS).unionByName(incoming))
+        touched = incoming.select("code", "slice_block").distinct()
+        current = spark.read.parquet(table_path).join(F.broadcast(touched), ["code", "slice_block"], "left_semi")
+        both = current.select(*CELL_COLUMNS, "slice_block").unionByName(incoming)
     else:
-        merged = latest_lines(incoming)
+        both = incoming
     # materialise in the shared checkpoint folder: the write below must not read what it replaces
-    merged = merged.checkpoint(eager=True)
+    merged = latest_lines(both).checkpoint(eager=True)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.repartition("code", "slice_id").write.mode("overwrite").partitionBy("code").parquet(table_path)
+    (merged.repartition("code", "slice_block").write.mode("overwrite")
+     .partitionBy("code", "slice_block").parquet(table_path))
 
 
 def stream_land_cells(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
@@ -65,6 +71,7 @@ def stream_land_cells(spark: SparkSession, source_dir: str, table_path: str, che
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source_dir)
     )
+    checkpoint_root(spark)
     query = (
         stream.writeStream.foreachBatch(lambda df, _epoch: upsert_batch(df, table_path))
         .option("checkpointLocation", checkpoint_path)

@@ -85,6 +85,26 @@ def test_landing_stream_restart_neither_loses_nor_repeats(spark, odd):
     assert sum(first.values()) == len(first)
 
 
+def test_landing_stream_merges_later_batches(spark, odd, tmp_path):
+    from oracle import duck, duck_rows
+    from sparsecube.plans.reference_sql import reference_sql
+    from sparsecube.streaming.landing import stream_land_cells
+
+    cells = spark.read.parquet(f"{odd}/obs_cells.parquet")
+    cut = cells.selectExpr("timestamp_micros(CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(landed_at)) AS BIGINT))").first()[0]
+    landing = tmp_path / "landing"
+    # two landing files: the second holds the later landings, re-landed lines among them
+    cells.where(F.col("landed_at") <= cut).write.parquet(str(landing / "first"))
+    cells.where(F.col("landed_at") > cut).write.parquet(str(landing / "second"))
+    for part in ("first", "second"):
+        for i, f in enumerate(sorted((landing / part).glob("part-*.parquet"))):
+            f.rename(landing / f"{part}-{i:04d}.parquet")
+    base = fresh_dir(spark, "stream-batches")
+    got = stream_land_cells(spark, str(landing), f"{base}/cells", f"{base}/ckpt", max_files_per_trigger=2)
+    expected = duck_rows(duck(odd), reference_sql()["stream_land_cells"])
+    assert rows(got) == Counter(expected[1])
+
+
 def test_write_slices_rerun_writes_only_missing(spark, small):
     cls = classified(spark, small)
     dims = K.cube_dimensions(cls, LARGEST_LOCALITY_CUBE)
