@@ -4,6 +4,7 @@ stays inside the JVM with no Cartesian product."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -212,3 +213,27 @@ def test_observation_plans_stay_in_the_jvm(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     for name in PYTHON_OR_PRODUCT:
         assert name not in plan, f"{job.__name__}: {name}"
+
+
+def test_catalogue_refresh_resumes_without_redoing_stages(spark, small):
+    from sparsecube.sinks.storage import committed_versions
+
+    base = fresh_dir(spark, "refresh-test")
+    first = rows(publishing.catalogue_refresh(spark, small, base))
+    stages = ("records", "merged", "verdicts", "registry")
+    versions = {s: committed_versions(spark, f"{base}/{s}") for s in stages}
+    again = rows(publishing.catalogue_refresh(spark, small, base))
+    assert first == again
+    assert {s: committed_versions(spark, f"{base}/{s}") for s in stages} == versions
+    assert all(len(v) == 1 for v in versions.values())
+
+
+def test_published_table_is_typed_and_safely_named(spark, small):
+    table = publishing.publish_table(spark, small)
+    names = table.columns
+    assert all(re.fullmatch(r"[0-9a-z_]+", n) and len(n) <= 63 for n in names)
+    types = dict(table.dtypes)
+    assert any(n.endswith("_an") and types[n] == "int" for n in names)
+    assert any(n.endswith("_siruta") and types[n] == "bigint" for n in names)
+    assert types["valoare"] == "double"
+    assert table.count() == publishing._tidy(spark, small).count()
