@@ -250,6 +250,7 @@ def stratified_sample(registry: DataFrame, n: int = 15, seed=42) -> DataFrame:
         F.least(F.col("_s"), F.greatest(F.lit(3), F.bround(F.lit(n) * F.col("_s") / F.col("_t")).cast("long")))
         .cast("int").alias("quota"),
     )
+    # one quota per family, a closed set of five
     keyed = ok.join(F.broadcast(quotas), "family").withColumn("_key", seeded_key(seed, F.col("code")))
     picked = top_k_per_group(keyed, ["family"], [F.col("_key"), F.col("code")], "quota", "_rank",
                              salt_key=F.col("code"))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from sparsecube.operators.registry import REGISTRY_VERSION
 from sparsecube.sinks.storage import exists, read_current, write_version
+from sparsecube.sources.tables import bounded_broadcast
 
 BOM = "﻿"
 
@@ -201,7 +202,7 @@ def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_upda
     # one row per option of the slicing dimension, so numbering them in one task is cheap
     keys = rows.select(F.col(f"`{slice_col}`").alias("_k")).distinct()
     numbered = keys.withColumn("slice_id", (F.dense_rank().over(Window.orderBy(F.col("_k").asc_nulls_first())) - 1))
-    tagged = rows.join(F.broadcast(numbered), F.col(f"`{slice_col}`").eqNullSafe(F.col("_k"))).drop("_k")
+    tagged = rows.join(bounded_broadcast(numbered), F.col(f"`{slice_col}`").eqNullSafe(F.col("_k"))).drop("_k")
     tagged = tagged.withColumn("selection_hash", h).withColumn("_bad", bad if bad is not None else F.lit(False))
     per_slice = tagged.groupBy("selection_hash", "slice_id").agg(
         F.count("*").alias("n_rows"), F.bool_or("_bad").alias("_bad")
@@ -211,7 +212,7 @@ def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_upda
         done = spark.read.parquet(manifest_path).where("status = 'ok'").select("selection_hash", "slice_id")
     todo = per_slice if done is None else per_slice.join(done, ["selection_hash", "slice_id"], "left_anti")
     good = todo.where(~F.col("_bad")).select("selection_hash", "slice_id")
-    data = tagged.join(F.broadcast(good), ["selection_hash", "slice_id"], "left_semi").drop("_bad")
+    data = tagged.join(bounded_broadcast(good), ["selection_hash", "slice_id"], "left_semi").drop("_bad")
     (data.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("selection_hash", "slice_id").parquet(out_path))
     entries = todo.select(

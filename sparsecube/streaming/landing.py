@@ -20,6 +20,7 @@ from sparsecube.functions import labels as L
 from sparsecube.operators.cells import latest_lines
 from sparsecube.sinks.storage import checkpoint_root, exists
 from sparsecube.sinks.tables import slice_block
+from sparsecube.sources.tables import bounded_broadcast
 
 CELL_COLUMNS = ("code", "slice_id", "line_no", "labels", "value", "landed_at")
 
@@ -49,7 +50,7 @@ def upsert_batch(batch: DataFrame, table_path: str) -> None:
     incoming = _typed(batch).withColumn("slice_block", slice_block("slice_id"))
     if exists(spark, table_path):
         touched = incoming.select("code", "slice_block").distinct()
-        current = spark.read.parquet(table_path).join(F.broadcast(touched), ["code", "slice_block"], "left_semi")
+        current = spark.read.parquet(table_path).join(bounded_broadcast(touched), ["code", "slice_block"], "left_semi")
         both = current.select(*CELL_COLUMNS, "slice_block").unionByName(incoming)
     else:
         both = incoming
