@@ -297,7 +297,11 @@ def extract(obs_cells: DataFrame, docs: DataFrame, classified: DataFrame, gazett
         kept[d.index] = chosen
     wanted = wanted_levels(dims, finest, level, levels)
     if wanted:
-        present = {r[0] for r in options.where(F.col("level").isNotNull()).select("level").distinct().collect()}
+        # the levels are checked after the selection: a selected dimension offers only its chosen options
+        offered = options.where(~F.col("dim_index").isin(list(kept))) if kept else options
+        for chosen in kept.values():
+            offered = offered.unionByName(chosen.select(*options.columns))
+        present = {r[0] for r in offered.where(F.col("level").isNotNull()).select("level").distinct().collect()}
         missing = [w for w in wanted if w not in present]
         if missing:
             raise ValueError(f"{code} has no options at level(s) {missing}")

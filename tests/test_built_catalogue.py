@@ -62,6 +62,16 @@ TREE = doc(
     details={"matTime": 8, "matCaen2": 7},
 )
 
+REG = doc(
+    "Indicator pe regiuni si judete",
+    [
+        {"dimCode": 1, "label": "Macroregiuni, regiuni de dezvoltare si judete", "options": [
+            option("TOTAL", 1), option("Regiunea NORD", 2), option("Alba", 3), option("Cluj", 4)]},
+        {"dimCode": 2, "label": "Ani", "options": [option("Anul 2020", 1)]},
+    ],
+    details={"matTime": 2},
+)
+
 EMPTY = doc("Indicator fara dimensiuni", [])
 
 
@@ -76,12 +86,13 @@ def built(spark, tmp_path_factory):
     write("domain_nodes", [("", None, -1, "home"), ("1", "", 0, "<b>1. Populatie</b> &amp; ()")],
           "node_code string, parent_code string, level int, name string")
     write("indicator_list", [("POP1A", "Populatia pe localitati", 1), ("TRE1B", "Activitati", 2),
-                             ("ALT1C", "Fara dimensiuni", 3), ("BAD1D", "Fara metadate", 4)],
+                             ("ALT1C", "Fara dimensiuni", 3), ("BAD1D", "Fara metadate", 4),
+                             ("REG1E", "Regiuni si judete", 5)],
           "code string, name string, list_pos long")
     meta_schema = "code string, fetched_at timestamp, http_status int, body string"
     write("indicator_meta", [
         ("POP1A", T0, 200, POP), ("TRE1B", T0, 200, TREE), ("ALT1C", T0, 200, EMPTY),
-        ("BAD1D", T0, 503, None), ("BAD1D", T1, 200, "not json"),
+        ("BAD1D", T0, 503, None), ("BAD1D", T1, 200, "not json"), ("REG1E", T0, 200, REG),
     ], meta_schema)
     loc = ["1017 MUNICIPIUL ALBA IULIA", "1222 ORAS ABRUD", "54975 MUNICIPIUL CLUJ-NAPOCA"]
     county = {loc[0]: "Alba", loc[1]: "Alba", loc[2]: "Cluj"}
@@ -100,6 +111,8 @@ def built(spark, tmp_path_factory):
     cells.append(("POP1A", 1, 1, ["Total", "Alba", loc[0]], "7", T0))  # wrong label count
     cells.append(("POP1A", 1, 2, ["Total", "Cluj", "TOTAL", "Anul 2020", "Numar persoane"], None, T0))
     cells.append(("POP1A", 1, 3, ["Total", "Cluj", "TOTAL", "Anul 2021", "Numar persoane"], " ", T0))
+    for i, place in enumerate(("TOTAL", "Regiunea NORD", "Alba", "Cluj")):
+        cells.append(("REG1E", 0, i + 1, [place, "Anul 2020"], str(10 * (i + 1)), T0))
     cells.append(("TRE1B", 0, 1, ["Total", "Anul 2020"], "-3", T0))
     cells.append(("TRE1B", 0, 2, ["", "Anul 2020"], "2.5", T0))
     write("obs_cells", cells,
@@ -129,9 +142,9 @@ def test_roles_levels_and_localities(spark, built):
     assert [roles[("POP1A", i)] for i in range(5)] == ["alt", "teritoriu", "teritoriu", "timp", "um"]
     assert [roles[("TRE1B", i)] for i in range(2)] == ["caen", "timp"]
     loc = {(r["code"], r["dim_index"]): r["is_locality"] for r in catalogue.detect_localities(spark, built).collect()}
-    assert loc == {("POP1A", 1): False, ("POP1A", 2): True}
+    assert loc == {("POP1A", 1): False, ("POP1A", 2): True, ("REG1E", 0): False}
     lv = {r["code"]: (r["levels"], r["finest_level"]) for r in catalogue.territorial_levels(spark, built).collect()}
-    assert lv == {"POP1A": ("national,judet,localitate", "localitate")}
+    assert lv == {"POP1A": ("national,judet,localitate", "localitate"), "REG1E": ("national,regiune,judet", "judet")}
 
 
 def test_parent_cycle_gives_null_depth(spark, built):
@@ -180,6 +193,17 @@ def test_extract_levels_on_paired_dimensions(spark, built):
         K.extract(*args, level="regiune")
 
 
+def test_default_level_is_checked_after_the_selection(spark, built):
+    args = (spark.read.parquet(f"{built}/obs_cells.parquet"), documents(spark, built), classified(spark, built),
+            gazetteer(spark, built), "REG1E")
+    counties = K.extract(*args).select("Macroregiuni, regiuni de dezvoltare si judete", "Valoare").collect()
+    assert sorted((r[0], r[1]) for r in counties) == [("Alba", 30.0), ("Cluj", 40.0)]
+    with pytest.raises(ValueError):
+        K.extract(*args, select={0: ["Regiunea NORD"]})
+    regions = K.extract(*args, level="regiune", select={0: ["Regiunea NORD"]}).collect()
+    assert [r["Valoare"] for r in regions] == [20.0]
+
+
 def test_checks_on_the_built_catalogue(spark, built):
     comp = {r["code"]: r for r in observations.check_completeness(spark, built).collect()}
     assert comp["POP1A"]["missing"] == "" and comp["POP1A"]["complete"]
