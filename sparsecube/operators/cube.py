@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,9 +74,11 @@ def cube_options(docs: DataFrame, classified: DataFrame, gazetteer: DataFrame, c
     terr = territorial_options(classified.where(F.col("code") == code), gazetteer, vocab).select(
         "code", "dim_index", "option_pos", "level", F.col("place.level").alias("place_level")
     )
-    return depths.join(terr, ["code", "dim_index", "option_pos"], "left").withColumn(
+    options = depths.join(terr, ["code", "dim_index", "option_pos"], "left").withColumn(
         "match_key", L.match_key(F.col("label"))
     )
+    # one indicator's options, read by several checks and the final plan: keep them after first use
+    return options.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def resolve_strict(dims: list[Dim], key) -> Dim:
