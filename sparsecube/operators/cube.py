@@ -441,11 +441,16 @@ def sample_units(obs_cells: DataFrame, classified: DataFrame, code: str, n: int
     return picked
 
 
-def spot_check(tidy: DataFrame, dims: list[Dim], units: DataFrame) -> DataFrame:
+def spot_check(tidy: DataFrame, dims: list[Dim], units: DataFrame, options: DataFrame | None = None) -> DataFrame:
     """For each sampled unit, pin every inner dimension in turn, among the
     valued rows still left, to its first total (else its first label), and
     return the pins with the series by year, flagged when a year holds more
-    than one row."""
+    than one row.
+
+    "First" follows the published option order when the indicator's
+    :func:`cube_options` are passed (labels are matched on their match key),
+    else the label text.
+    """
     u = unit_column(dims)
     year = year_column(tidy)
     rows = tidy.where(F.col(VALUE).isNotNull()).join(
@@ -455,10 +460,16 @@ def spot_check(tidy: DataFrame, dims: list[Dim], units: DataFrame) -> DataFrame:
     pins = []
     for d in inner:
         c = F.col(f"`{d.column}`")
-        choice = rows.groupBy(F.col(f"`{u.column}`")).agg(
-            F.min(F.struct((~L.is_total(c)).alias("t"), c.alias("l")))["l"].alias("_pin")
-        )
-        rows = rows.join(choice, u.column).where(c == F.col("_pin")).drop("_pin")
+        order = [(~L.is_total(c)).alias("t")]
+        if options is not None:
+            positions = options.where(F.col("dim_index") == d.index).groupBy(
+                F.col("match_key").alias("_mk")
+            ).agg(F.min("option_pos").alias("_pos"))
+            rows = rows.join(bounded_broadcast(positions), L.match_key(c) == F.col("_mk"), "left").drop("_mk")
+            order.append(F.coalesce(F.col("_pos"), F.lit(1 << 30)).alias("p"))
+        order.append(c.alias("l"))
+        choice = rows.groupBy(F.col(f"`{u.column}`")).agg(F.min(F.struct(*order))["l"].alias("_pin"))
+        rows = rows.join(choice, u.column).where(c == F.col("_pin")).drop("_pin", "_pos")
         pins.append(F.concat(F.lit(d.column + "="), c))
     pinned = rows.withColumn("pins", F.concat_ws("; ", *pins) if pins else F.lit(""))
     per_unit = Window.partitionBy(F.col(f"`{u.column}`"))

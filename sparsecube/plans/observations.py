@@ -247,11 +247,12 @@ def wide(spark: SparkSession, root: str) -> DataFrame:
 def spot_check(spark: SparkSession, root: str) -> DataFrame:
     """Pinned yearly series of five seeded units of the largest locality cube."""
     cls = classified(spark, root)
+    docs, gaz = documents(spark, root), gazetteer(spark, root)
     dims = K.cube_dimensions(cls, LARGEST_LOCALITY_CUBE)
+    options = K.cube_options(docs, cls, gaz, LARGEST_LOCALITY_CUBE)
     units = K.sample_units(cells(spark, root), cls, LARGEST_LOCALITY_CUBE, n=5, seed=42)
-    tidy = K.extract(cells(spark, root), documents(spark, root), cls, gazetteer(spark, root), LARGEST_LOCALITY_CUBE,
-                     level=None)
-    return K.spot_check(tidy, dims, units)
+    tidy = K.extract(cells(spark, root), docs, cls, gaz, LARGEST_LOCALITY_CUBE, level=None, options=options)
+    return K.spot_check(tidy, dims, units, options)
 
 
 def check_selection(spark: SparkSession, root: str) -> DataFrame:

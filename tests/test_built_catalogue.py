@@ -217,3 +217,18 @@ def test_checks_on_the_built_catalogue(spark, built):
     assert rec["TRE1B"]["ok"] and rec["TRE1B"]["probed"] == 1
     breaks = {r["code"]: r["break_years"] for r in observations.flag_series_breaks(spark, built).collect()}
     assert breaks == {"POP1A": "2021"}
+
+
+def test_spot_check_pins_totals_first(spark, built):
+    cls, docs, gaz = classified(spark, built), documents(spark, built), gazetteer(spark, built)
+    obs = spark.read.parquet(f"{built}/obs_cells.parquet")
+    dims = K.cube_dimensions(cls, "POP1A")
+    options = K.cube_options(docs, cls, gaz, "POP1A")
+    units = K.sample_units(obs, cls, "POP1A", n=5, seed=7)
+    assert units.count() == 3  # the locality TOTAL has no figure, so it is never sampled
+    tidy = K.extract(obs, docs, cls, gaz, "POP1A", level=None, options=options)
+    got = {(r["unit"], r["year"]): (r["pins"], r["value"], r["flagged"])
+           for r in K.spot_check(tidy, dims, units, options).collect()}
+    assert got[("1017 MUNICIPIUL ALBA IULIA", 2020)] == ("Sexe=Total", 5.0, False)
+    assert got[("1017 MUNICIPIUL ALBA IULIA", 2021)] == ("Sexe=Total", 102.0, False)
+    assert ("54975 MUNICIPIUL CLUJ-NAPOCA", 2021) not in got  # its only 2021 figure is a marker
