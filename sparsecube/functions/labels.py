@@ -17,7 +17,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # The first standalone run of four digits in a period label.
 YEAR_PATTERN = r"(?U)(?<!\w)(\d{4})(?!\w)"
 # A locality label: its code, white space, then the rest.
-LOCALITY_PATTERN = r"^([0-9]+)\s+(.*)$"
+LOCALITY_PATTERN = r"(?U)^([0-9]+)\s+(.*)$"
 
 
 def _c(c) -> Column:
@@ -83,7 +83,7 @@ def is_marker(c) -> Column:
 
 def leading_code(c) -> Column:
     """The numeric first word of a label, as a long, else null."""
-    head = F.regexp_extract(F.coalesce(strip(_c(c)), F.lit("")), r"^(\S+)", 1)
+    head = F.regexp_extract(F.coalesce(strip(_c(c)), F.lit("")), r"(?U)^(\S+)", 1)
     return F.when(head.rlike(r"^[0-9]+$"), head.try_cast("long"))
 
 

@@ -216,7 +216,7 @@ def check_locality_codes(obs_cells: DataFrame, classified: DataFrame, vocab: Voc
     rows = obs_cells.select("code", "labels").join(pos, "code", "inner")
     label = L.strip(F.try_element_at(F.col("labels"), F.col("loc_dim") + 1))
     non_total = label.isNotNull() & ~L.is_exact_total(label, vocab)
-    with_code = non_total & label.rlike(r"^[0-9]+\s")
+    with_code = non_total & label.rlike(r"(?U)^[0-9]+\s")
     agg = rows.groupBy("code").agg(
         F.count_if(non_total).alias("non_total"), F.count_if(with_code).alias("with_code")
     )

@@ -92,7 +92,7 @@ def coverage(obs_cells: DataFrame, classified: DataFrame) -> DataFrame:
     else the label; an indicator without territory is one unit, ``(all)``.
     """
     rows = unit_year_cells(obs_cells, classified)
-    code = F.regexp_extract(F.coalesce(L.strip(F.col("unit_label")), F.lit("")), r"^([0-9]+)\s+", 1)
+    code = F.regexp_extract(F.coalesce(L.strip(F.col("unit_label")), F.lit("")), r"(?U)^([0-9]+)\s+", 1)
     unit = (
         F.when(F.col("unit_dim").isNull(), F.lit("(all)"))
         .when(code != "", code)

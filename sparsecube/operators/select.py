@@ -234,7 +234,7 @@ def territory_lookup(classified: DataFrame, gazetteer: DataFrame, vocab: Vocabul
     type and county from the smallest variant seen, and how many variants."""
     from sparsecube.operators.dimensions import gazetteer_keys, with_places
 
-    loc = option_rows(classified.where(_nomloc(vocab))).where(L.strip(F.col("label")).rlike(r"^[0-9]+\s"))
+    loc = option_rows(classified.where(_nomloc(vocab))).where(L.strip(F.col("label")).rlike(r"(?U)^[0-9]+\s"))
     pairs = localities_by_county(classified, vocab).select(
         "code", F.col("locality_pos").alias("option_pos"), "county_label"
     )
