@@ -216,6 +216,41 @@ def territory_lookup(spark: SparkSession, root: str) -> DataFrame:
     return S.territory_lookup(classified(spark, root), gazetteer(spark, root))
 
 
+def indicator_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row per indicator with current metadata: what it measures (name,
+    breadcrumb, first sentence of the definition, units), how often and how
+    fresh (periodicity, last update), where it reaches (territorial levels,
+    finest real level) and when (period count, first and last year, and the
+    note years inside that span, which hint at series breaks).
+
+    Every part is a catalogue-wide job joined on ``code``; all of it is
+    metadata, one row per indicator.
+    """
+    docs = documents(spark, root)
+    cls, terr = _terr(spark, root)
+    base = M.indicator_rows(docs).select("code", "name", "periodicity", "last_updated", "updated_on")
+    names = C.clean_names(docs)
+    summary = C.summarize_indicators(docs)
+    levels = D.territorial_levels(cls, gazetteer(spark, root)).select("code", "levels", "finest_level")
+    span = S.indicator_extent(cls, terr).groupBy("code").agg(
+        F.max("n_periods").alias("n_periods"), F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    )
+    out = base.join(names, "code", "left").join(summary, "code", "left").join(levels, "code", "left").join(
+        span, "code", "left"
+    )
+    years = F.filter(
+        F.transform(F.split(F.col("note_years"), ","), lambda y: y.try_cast("int")),
+        lambda y: y.isNotNull() & y.between(F.col("first_year"), F.col("last_year")),
+    )
+    return out.select(
+        "code", "name", "breadcrumb", "domain", "first_sentence", "units", "periodicity", "last_updated",
+        "updated_on", F.coalesce(F.col("levels"), F.lit("")).alias("levels"), "finest_level", "n_periods",
+        "first_year", "last_year",
+        F.array_join(F.transform(years, lambda y: y.cast("string")), ",").alias("break_years"),
+    )
+
+
 # ---------------------------------------------------------------- search
 
 def find(spark: SparkSession, root: str) -> DataFrame:

@@ -232,3 +232,13 @@ def test_spot_check_pins_totals_first(spark, built):
     assert got[("1017 MUNICIPIUL ALBA IULIA", 2020)] == ("Sexe=Total", 5.0, False)
     assert got[("1017 MUNICIPIUL ALBA IULIA", 2021)] == ("Sexe=Total", 102.0, False)
     assert ("54975 MUNICIPIUL CLUJ-NAPOCA", 2021) not in got  # its only 2021 figure is a marker
+
+
+def test_indicator_overview_joins_its_parts(spark, built):
+    rows = {r["code"]: r for r in catalogue.indicator_overview(spark, built).collect()}
+    assert set(rows) == {"POP1A", "TRE1B", "ALT1C", "REG1E"}
+    pop = rows["POP1A"]
+    assert (pop["breadcrumb"], pop["domain"], pop["first_sentence"]) == ("1. Populatie", "1. Populatie", "Prima fraza.")
+    assert (pop["units"], pop["levels"], pop["finest_level"]) == ("Numar persoane", "national,judet,localitate", "localitate")
+    assert (pop["n_periods"], pop["first_year"], pop["last_year"], pop["break_years"]) == (2, 2020, 2021, "2021")
+    assert rows["ALT1C"]["levels"] == "" and rows["ALT1C"]["n_periods"] is None
