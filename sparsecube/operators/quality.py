@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparsecube.functions import labels as L
-from sparsecube.operators.cells import latest_lines
+from sparsecube.operators.cells import LINE_KEY, latest_lines
 from sparsecube.sources.tables import bounded_broadcast
 from sparsecube.vocabulary import DEFAULT, Vocabulary
 
@@ -108,8 +108,12 @@ def reconcile(probe_rows: DataFrame, obs_cells: DataFrame) -> DataFrame:
     than one, and keys whose single cell has a different or missing value.
     """
     keys = probe_rows.groupBy("code", "labels").agg(F.collect_set("value").alias("_probe_values"))
-    cells = latest_lines(obs_cells.select("code", "slice_id", "line_no", "labels", "value_text", "landed_at"))
     small = bounded_broadcast(keys.select("code", "labels"))
+    lines = obs_cells.select("code", "slice_id", "line_no", "labels", "value_text", "landed_at")
+    # Only lines that ever landed with a probed label array can match, so only they are
+    # de-duplicated; the latest landing of each is then matched again, as it decides.
+    touched = bounded_broadcast(lines.join(small, ["code", "labels"], "left_semi").select(*LINE_KEY).distinct())
+    cells = latest_lines(lines.join(touched, list(LINE_KEY), "left_semi"))
     hits = cells.join(small, ["code", "labels"], "left_semi").groupBy("code", "labels").agg(
         F.count("*").alias("_n"), F.first(L.parse_value(F.col("value_text"))).alias("_cell_value")
     )
