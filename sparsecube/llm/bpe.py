@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Pieces up to this many bytes are rows of a matrix; longer ones are merged by a heap.
 MATRIX_BYTES = 128
 # Encoded pieces a worker remembers between batches.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 200_000
 # Characters of text whose new pieces are encoded together.
 GROUP_CHARS = 4_000_000
 NO_PAIR = np.uint32(0xFFFFFFFF)
