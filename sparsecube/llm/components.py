@@ -11,13 +11,17 @@ from sparsecube.llm.frames import saved
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``class_id`` (the smallest id of its component) for every id in ``links``.
 
-    ``links`` has two columns of ids. In every round each id hooks onto its
-    smallest neighbour and the links are redrawn between what the ids hooked
-    onto; chains and stars alike shrink by at least half, until none is left.
+    ``links`` has two columns of long ids. Ids are first put in a random order by a
+    hash that maps no two to one value. In every round each hooks onto its first
+    neighbour in that order and the links are redrawn between what they hooked onto,
+    which leaves a fraction of the ids, in a long chain as in a star.
     """
     a, b = links.columns
-    pairs = saved(links.select(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi")).where("lo < hi").distinct())
-    classes = None
+    ids = links.select(F.col(a).alias("id")).union(links.select(F.col(b).alias("id"))).distinct()
+    ids = saved(ids.select("id", F.xxhash64("id").alias("node")))
+    ends = links.select(F.xxhash64(a).alias("a"), F.xxhash64(b).alias("b"))
+    pairs = saved(ends.select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi")).where("lo < hi").distinct())
+    classes = ids.select("node", F.col("node").alias("root"))
     while not pairs.isEmpty():
         both = pairs.union(pairs.select("hi", "lo"))
         hooks = both.groupBy(F.col("lo").alias("id")).agg(F.min("hi").alias("near"))
@@ -29,11 +33,7 @@ def components(links: DataFrame) -> DataFrame:
             .where("lo < hi")
             .distinct()
         )
-        if classes is None:
-            classes = hooks
-        else:
-            moved = hooks.select(F.col("id").alias("root"), F.col("root").alias("next"))
-            classes = saved(classes.join(moved, "root", "left").select("id", F.coalesce("next", "root").alias("root")))
-    if classes is None:
-        return pairs.select(F.col("lo").alias("id"), F.col("hi").alias("class_id"))
-    return classes.withColumnRenamed("root", "class_id")
+        moved = hooks.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        classes = saved(classes.join(moved, "root", "left").select("node", F.coalesce("next", "root").alias("root")))
+    rooted = saved(ids.join(classes, "node").select("id", "root"))
+    return rooted.join(rooted.groupBy("root").agg(F.min("id").alias("class_id")), "root").select("id", "class_id")
