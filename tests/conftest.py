@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parent.parent), os.environ.get("PYTHONPATH", "")])
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
@@ -29,6 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .appName("sparsecube-tests")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
