@@ -41,7 +41,7 @@ def match_key(c) -> Column:
     space, so commas become spaces, white-space runs collapse, the ends are
     trimmed and the text is lower-cased. Diacritics are kept.
     """
-    spaced = F.regexp_replace(F.regexp_replace(_c(c), ",", " "), r"\s+", " ")
+    spaced = F.regexp_replace(F.regexp_replace(_c(c), ",", " "), r"(?U)\s+", " ")
     return F.lower(strip(spaced))
 
 
@@ -164,24 +164,20 @@ def clean_html(c) -> Column:
     return F.regexp_replace(text, r"^[ ;,\-]+|[ ;,\-]+$", "")
 
 
-# Named entities decoded besides numeric ones: the XML five and the letters of
-# the statistics office's language (breve, circumflex and comma-below forms).
+# Entity names that HTML 4 lacks: the apostrophe and letters of the statistics office's language.
 NAMED_ENTITIES = (
-    ("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", " "),
-    ("&abreve;", "ă"), ("&Abreve;", "Ă"), ("&acirc;", "â"), ("&Acirc;", "Â"),
-    ("&icirc;", "î"), ("&Icirc;", "Î"), ("&scedil;", "ş"), ("&Scedil;", "Ş"),
+    ("&apos;", "'"), ("&abreve;", "ă"), ("&Abreve;", "Ă"), ("&scedil;", "ş"), ("&Scedil;", "Ş"),
     ("&tcedil;", "ţ"), ("&Tcedil;", "Ţ"), ("&scommaaccent;", "ș"), ("&tcommaaccent;", "ț"),
-    ("&ndash;", "–"), ("&mdash;", "—"), ("&laquo;", "«"), ("&raquo;", "»"),
 )
 
 
 def unescape_entities(c) -> Column:
-    """Decode HTML entities: numeric ones and the HTML 4 names (``&amp;`` among
-    them) through the JVM's HTML decoder, then the names it does not know."""
-    text = F.call_function(
-        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), _c(c)
-    )
-    text = F.coalesce(text, _c(c))
+    """Decode HTML entities once: the names HTML 4 lacks, then the others and numeric ones
+    through the JVM's HTML decoder, so that an escaped entity stays text."""
+    text = _c(c)
     for entity, char in NAMED_ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
+    decoded = F.call_function(
+        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), text
+    )
+    return F.coalesce(decoded, text)

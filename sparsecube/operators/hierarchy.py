@@ -2,23 +2,20 @@
 
 A dimension's options form a tree either through parent ids or, when no
 option names a parent, through the indentation of their labels. Depths are
-computed for every dimension of the catalogue at once: parent links by a
-recursive query from the roots (so a cycle can never loop), indentation by a
-dense rank per dimension.
+computed for every dimension of the catalogue at once: parent links by pointers
+that double their reach, indentation by a dense rank per dimension.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparsecube.functions import labels as L
+from sparsecube.sinks.storage import checkpoint_root
 from sparsecube.sources.metadata import dimension_rows, option_rows
 from sparsecube.vocabulary import DEFAULT, Vocabulary
 
-# Longest parent chain followed; deeper chains are reported as cycles.
-MAX_TREE_DEPTH = 1000
-
 
 def parent_edges(options: DataFrame) -> DataFrame:
     """Options with ``parent_pos``: the position of their parent in the same
@@ -50,41 +47,26 @@ def edge_dimensions(edges: DataFrame) -> DataFrame:
 def depth_from_parents(edges: DataFrame) -> DataFrame:
     """Depth by parent hops for every option of dimensions with a valid link.
 
-    Walks down from the roots with a recursive query; options never reached
+    Every option points at an ancestor and knows how many hops away it is. Each
+    pass follows the ancestor's own pointer, so the distance covered doubles and
+    a chain of n parents takes log n passes. Every pass brings some options to
+    their root as long as any can get there; those left when a pass brings none
     lie on or lead into a cycle and get a null depth with ``in_cycle`` true.
     """
-    spark = edges.sparkSession
-    linked = edges.join(
-        edge_dimensions(edges).where("has_edges").select("code", "dim_index"), ["code", "dim_index"], "left_semi"
-    ).select("code", "dim_index", "option_pos", "parent_pos")
-    _raise_recursion_limits(spark)
-    walk = spark.sql(
-        """
-        WITH RECURSIVE walk(code, dim_index, option_pos, depth) AS (
-          SELECT code, dim_index, option_pos, 0 FROM {linked} WHERE parent_pos IS NULL
-          UNION ALL
-          SELECT c.code, c.dim_index, c.option_pos, w.depth + 1
-          FROM {linked} c JOIN walk w
-            ON c.code = w.code AND c.dim_index = w.dim_index AND c.parent_pos = w.option_pos
-          WHERE w.depth < {max_depth}
-        )
-        SELECT code, dim_index, option_pos, depth FROM walk
-        """,
-        linked=linked,
-        max_depth=MAX_TREE_DEPTH,
-    )
-    out = linked.select("code", "dim_index", "option_pos").join(walk, ["code", "dim_index", "option_pos"], "left")
-    return out.select(
-        "code", "dim_index", "option_pos",
-        F.col("depth").cast("int").alias("depth"),
-        F.col("depth").isNull().alias("in_cycle"),
-    )
-
-
-def _raise_recursion_limits(spark: SparkSession) -> None:
-    """Let the recursive walk cover a whole catalogue's options."""
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(MAX_TREE_DEPTH + 1))
-    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    checkpoint_root(edges.sparkSession)
+    dim = ["code", "dim_index"]
+    linked = edges.join(edge_dimensions(edges).where("has_edges").select(*dim), dim, "left_semi")
+    hops = F.when(F.col("parent_pos").isNull(), 0).otherwise(1)
+    walk = linked.select(*dim, "option_pos", F.col("parent_pos").alias("up"), hops.alias("depth")).checkpoint()
+    left, before = walk.where("up IS NOT NULL").count(), -1
+    while left and left != before:
+        ancestors = walk.select(*dim, F.col("option_pos").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
+        walk = walk.join(ancestors, [*dim, "up"], "left").select(
+            *dim, "option_pos", F.col("_up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")
+        ).checkpoint()
+        left, before = walk.where("up IS NOT NULL").count(), left
+    in_cycle = F.col("up").isNotNull()
+    return walk.select(*dim, "option_pos", F.when(~in_cycle, F.col("depth")).cast("int").alias("depth"), in_cycle.alias("in_cycle"))
 
 
 def depth_from_indentation(edges: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def catalog_coverage(obs_cells: DataFrame, classified: DataFrame) -> DataFrame:
     )
     out = per_unit.groupBy("code").agg(
         F.count("*").alias("n_units"),
-        F.first("n_years").alias("n_years"),
+        F.first("n_years").cast("long").alias("n_years"),
         F.count_if(F.col("_years") == F.col("n_years")).alias("full"),
     )
     return out.select("code", "n_units", "n_years", "full", (F.col("n_units") - F.col("full")).alias("with_gaps"))

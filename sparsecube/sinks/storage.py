@@ -11,7 +11,6 @@ writes the next one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -54,6 +53,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def committed_versions(spark: SparkSession, base: str) -> list[str]:
     """Version folders under ``base`` whose write committed, oldest first."""
     fs, p = _fs(spark, base)
@@ -85,8 +89,3 @@ def read_current(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFr
     if not versions:
         return None
     return spark.read.format(fmt).load(f"{base.rstrip('/')}/{versions[-1]}")
-
-
-def local_path(path: str) -> str:
-    """A path without a ``file:`` scheme, for messages."""
-    return path[len("file:"):] if path.startswith("file:") else os.fspath(path)

@@ -33,10 +33,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     spark = df.sparkSession
     writer = df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    # a partitioned table without rows has no file to take the schema from
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---------------------------------------------------------------- CSV
@@ -197,7 +197,6 @@ def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_upda
     manifest is appended after the data commit.
     """
     spark = rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     h = selection_hash(F.lit(code), F.lit(selection_text), F.lit(last_updated))
     # one row per option of the slicing dimension, so numbering them in one task is cheap
     keys = rows.select(F.col(f"`{slice_col}`").alias("_k")).distinct()
@@ -214,6 +213,7 @@ def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_upda
     good = todo.where(~F.col("_bad")).select("selection_hash", "slice_id")
     data = tagged.join(bounded_broadcast(good), ["selection_hash", "slice_id"], "left_semi").drop("_bad")
     (data.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("selection_hash", "slice_id").parquet(out_path))
     entries = todo.select(
         F.lit(code).alias("code"), "selection_hash", F.col("slice_id").cast("int").alias("slice_id"),

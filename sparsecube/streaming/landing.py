@@ -56,8 +56,7 @@ def upsert_batch(batch: DataFrame, table_path: str) -> None:
         both = incoming
     # materialise in the shared checkpoint folder: the write below must not read what it replaces
     merged = latest_lines(both).checkpoint(eager=True)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (merged.repartition("code", "slice_block").write.mode("overwrite")
+    (merged.repartition("code", "slice_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("code", "slice_block").parquet(table_path))
 
 
