@@ -44,7 +44,7 @@ def tempered(cells: DataFrame, dim: str, power: float) -> DataFrame:
     return sums.withColumn("share", F.col("share") / F.lit(total or 1.0))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.001, max_sweeps: int = 50) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.01, max_sweeps: int = 20) -> DataFrame:
     """``cells`` with ``weight``, the shares whose marginals are ``targets`` and whose odds are those of ``tokens``.
 
     A sweep scales the weights to each target in turn. Sweeps end when none
