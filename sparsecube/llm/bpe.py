@@ -179,17 +179,17 @@ def _codec(tokens: tuple[bytes, ...]) -> Codec:
 
 
 def _mapped(rows: DataFrame, source: str, target: str, tokens: list[bytes],
-            convert: Callable[[Codec, list], Iterable[bytes]]) -> DataFrame:
-    """``rows`` with the binary column ``target``: ``convert`` of ``source``, batch by batch."""
+            convert: Callable[[Codec, list], Iterable[bytes]], kept: list[str]) -> DataFrame:
+    """The columns ``kept`` of ``rows`` and the binary ``target``: ``convert`` of ``source``, batch by batch."""
     vocabulary = rows.sparkSession.sparkContext.broadcast(tuple(tokens))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary.value)
         for batch in batches:
             made = pa.array(convert(codec, batch[source].to_pylist()), pa.binary())
-            yield pa.record_batch([*batch.columns, made], [*batch.schema.names, target])
+            yield pa.record_batch([*batch.select(kept).columns, made], [*kept, target])
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
     return rows.mapInArrow(run, f"{schema}, {target} binary")
 
 
@@ -201,12 +201,12 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     empty table gives an empty result. No text is treated as a special token.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return _mapped(texts, "text", "ids", tokens, lambda codec, x: codec.encode(x)).select("doc_id", "ids")
+    return _mapped(texts, "text", "ids", tokens, lambda codec, x: codec.encode(x), ["doc_id"])
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     """``doc_id``, ``ids`` and their ``bytes``, for every row of packed ``ids``."""
-    return _mapped(encoded.select("doc_id", "ids"), "ids", "bytes", tokens, lambda codec, x: map(codec.decode, x))
+    return _mapped(encoded.select("doc_id", "ids"), "ids", "bytes", tokens, lambda codec, x: map(codec.decode, x), ["doc_id", "ids"])
 
 
 def token_digests(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
