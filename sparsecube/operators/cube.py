@@ -170,41 +170,43 @@ def wanted_levels(dims: list[Dim], finest: str | None, level="finest", levels=No
 
 
 def level_selection(options: DataFrame, dims: list[Dim], wanted: list[str]) -> dict[int, DataFrame]:
-    """Kept options per territorial dimension for the wanted levels: mixed
-    dimensions keep the wanted levels (else totals, else all); a paired
-    locality dimension keeps its localities when ``localitate`` is wanted,
-    else its total."""
+    """Kept options per territorial dimension for the wanted levels.
+
+    A locality dimension keeps its localities when ``localitate`` is wanted; the
+    other territorial dimensions then stay whole, as lines pair a locality with
+    its real county. Otherwise a dimension keeps the options of the wanted levels,
+    else its totals, else everything; a locality dimension has no other level.
+    """
+    territorial = [d for d in dims if d.is_territorial]
+    by_locality = "localitate" in wanted and any(d.is_locality for d in territorial)
     out = {}
-    has_pair = any(d.is_nomloc for d in dims) and sum(d.is_territorial for d in dims) >= 2
-    for d in dims:
-        if not d.is_territorial:
-            continue
+    for d in territorial:
         opts = options.where(F.col("dim_index") == d.index)
-        if d.is_locality and has_pair:
-            total = L.is_exact_total(F.col("label"))
-            out[d.index] = opts.where(~total if "localitate" in wanted else total)
-            continue
-        if d.is_locality:
-            if "localitate" not in wanted:
-                out[d.index] = opts.where(L.is_exact_total(F.col("label")))
+        if by_locality:
+            if d.is_locality:
+                out[d.index] = opts.where(~L.is_exact_total(F.col("label")))
             continue
-        dim = Window.partitionBy("dim_index")
-        marked = opts.select(
-            "*",
-            F.max(F.col("place_level").isin(*wanted).cast("int")).over(dim).alias("_w"),
-            F.max(F.col("is_total").cast("int")).over(dim).alias("_t"),
-        )
-        if has_pair and "localitate" in wanted:
-            continue
-        keep = (
-            F.when(F.col("_w") == 1, F.col("place_level").isin(*wanted))
-            .when(F.col("_t") == 1, F.col("is_total"))
-            .otherwise(F.lit(True))
-        )
-        out[d.index] = marked.where(keep).drop("_w", "_t")
+        fit = F.when(F.lit(not d.is_locality) & F.col("place_level").isin(*wanted), 2).when(
+            L.is_exact_total(F.col("label")) if d.is_locality else F.col("is_total"), 1
+        ).otherwise(0)
+        best = F.max("_fit").over(Window.partitionBy("dim_index"))  # the options of one dimension
+        out[d.index] = opts.withColumn("_fit", fit).withColumn("_best", best).where("_fit = _best").drop("_fit", "_best")
     return out
 
 
+def check_distinguishable(options: DataFrame, kept: dict[int, DataFrame]) -> None:
+    """Raise when a kept option and another one of its dimension have the same
+    match key: observation lines carry labels, not option ids, so they can't tell
+    the two apart."""
+    at = ["dim_index", "option_pos"]
+    for index, chosen in kept.items():
+        of_dim = options.where(F.col("dim_index") == index)
+        others = of_dim.join(chosen.select(*at), at, "left_anti").select("match_key")
+        shared = [r[0] for r in chosen.join(others, "match_key", "left_semi").select("label").limit(5).collect()]
+        if shared:
+            raise ValueError(f"lines can't tell the selected options {shared} from others of dimension {index}")
+
+
 def filter_cells(cells: DataFrame, kept: dict[int, DataFrame]) -> DataFrame:
     """Keep the cells whose label in each restricted dimension matches a kept
     option's match key: one broadcast semi-join per restricted dimension."""
@@ -243,10 +245,9 @@ def standardize(facts: DataFrame, dims: list[Dim], gazetteer: DataFrame, prune:
             g = gaz.withColumnRenamed("_gkey", key)
             out = out.join(g, L.gazetteer_key(c, vocab) == F.col(key), "left")
             place = L.place_parts(c, F.col(key).isNotNull(), vocab)
-            level = F.lit("localitate") if d.is_locality else place["level"]
             derived += [
                 (f"{d.column}_siruta", place["siruta"]),
-                (f"{d.column}_nivel", F.when(c.isNotNull(), level)),
+                (f"{d.column}_nivel", F.when(c.isNotNull(), place["level"])),
                 (f"{d.column}_tip", place["type"]),
                 (f"{d.column}_nume", place["name"]),
             ]
@@ -312,6 +313,7 @@ def extract(obs_cells: DataFrame, docs: DataFrame, classified: DataFrame, gazett
             kept[index] = opts if index not in kept else kept[index].join(
                 opts.select("option_pos"), "option_pos", "left_semi"
             )
+    check_distinguishable(options, kept)
     # the latest landing of each line, and only lines with one label per dimension
     cells = latest_lines(obs_cells.where(F.col("code") == code)).where(F.size("labels") == len(dims))
     facts = to_facts(filter_cells(cells, kept), dims)
@@ -457,6 +459,7 @@ def spot_check(tidy: DataFrame, dims: list[Dim], units: DataFrame, options: Data
         units.withColumnRenamed("unit", u.column), u.column, "left_semi"
     )
     inner = [d for d in dims if not d.is_territorial and d.role not in ("timp", "um") and not d.is_time]
+    per_unit = Window.partitionBy(F.col(f"`{u.column}`"))  # the lines of a few sampled units, shuffled once for all pins
     pins = []
     for d in inner:
         c = F.col(f"`{d.column}`")
@@ -468,11 +471,9 @@ def spot_check(tidy: DataFrame, dims: list[Dim], units: DataFrame, options: Data
             rows = rows.join(bounded_broadcast(positions), L.match_key(c) == F.col("_mk"), "left").drop("_mk")
             order.append(F.coalesce(F.col("_pos"), F.lit(1 << 30)).alias("p"))
         order.append(c.alias("l"))
-        choice = rows.groupBy(F.col(f"`{u.column}`")).agg(F.min(F.struct(*order))["l"].alias("_pin"))
-        rows = rows.join(choice, u.column).where(c == F.col("_pin")).drop("_pin", "_pos")
+        rows = rows.withColumn("_pin", F.min(F.struct(*order)).over(per_unit)["l"]).where(c == F.col("_pin")).drop("_pin", "_pos")
         pins.append(F.concat(F.lit(d.column + "="), c))
     pinned = rows.withColumn("pins", F.concat_ws("; ", *pins) if pins else F.lit(""))
-    per_unit = Window.partitionBy(F.col(f"`{u.column}`"))
     out = pinned.select(
         F.col(f"`{u.column}`").alias("unit"), "pins", F.col(f"`{year}`").alias("year"), F.col(VALUE).alias("value"),
         (F.count("*").over(per_unit) > F.size(F.collect_set(F.col(f"`{year}`")).over(per_unit))).alias("flagged"),

@@ -194,8 +194,8 @@ def merge_registry(saved: DataFrame, listed: DataFrame, records: DataFrame, refr
     return out.select("code", "source", "status", "family", "last_updated", carried.alias("validation"))
 
 
-def size_profile(records: DataFrame, classified: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
-    """Per indicator with dimensions: cell count, default level, whether it is
+def size_profile(levels: DataFrame, classified: DataFrame, max_cells: int = MAX_CELLS) -> DataFrame:
+    """Per indicator with dimensions, listed in the catalogue or not: cell count, default level, whether it is
     ready for tidy output, how it would be split under the cell budget and
     into how many slices."""
     dims = classified.groupBy("code").agg(
@@ -205,7 +205,7 @@ def size_profile(records: DataFrame, classified: DataFrame, max_cells: int = MAX
         F.bool_or("is_locality").alias("_loc"),
         F.bool_or(F.col("role").isin("teritoriu", "timp")).alias("tidy_ready"),
     )
-    rec = records.select("code", "finest_level").join(dims, "code", "inner")
+    rec = dims.join(levels.select("code", "finest_level"), "code", "left")
     counts = F.transform("_d", lambda x: x["n_options"])
     cells = cell_product(counts)
     biggest = F.aggregate(counts, F.lit(0), lambda acc, n: F.greatest(acc, n))

@@ -58,29 +58,29 @@ def series_coverage(rows: DataFrame, keys: list[str], scope: list[str]) -> DataF
 
     The lines are aggregated once, per ``(keys, year)`` with map-side partial
     aggregation; everything after works on that aggregate, whose size per
-    indicator is its units times its years whatever the number of lines. It
-    is shuffled once, by ``scope``, and the per-unit window and grouping reuse
-    that partitioning.
+    indicator is its units times its years whatever the number of lines. The
+    years of a scope are counted from partial aggregates and joined back, so no
+    task gathers all units of a scope.
     """
     per_year = rows.groupBy(*keys, "year").agg(F.min("value").alias("_mn"), F.max("value").alias("_mx"))
-    in_scope = Window.partitionBy(*scope)
+    scope_years = per_year.groupBy(*scope).agg(F.count_distinct("year").alias("_scope_years"))
     unit = Window.partitionBy(*keys)
     marked = (
-        per_year.withColumn("_scope_years", F.size(F.collect_set("year").over(in_scope)))
-        .withColumn("_omin", F.min("_mn").over(unit))
+        per_year.withColumn("_omin", F.min("_mn").over(unit))
         .withColumn("_omax", F.max("_mx").over(unit))
     )
     per_unit = marked.groupBy(*keys).agg(
         F.min("year").cast("int").alias("first_year"),
         F.max("year").cast("int").alias("last_year"),
         F.count("*").alias("n_years"),
-        F.first("_scope_years").alias("_scope_years"),
         F.first("_omin", ignorenulls=True).alias("min_value"),
         F.min(F.when(F.col("_mn") == F.col("_omin"), F.col("year"))).cast("int").alias("min_year"),
         F.first("_omax", ignorenulls=True).alias("max_value"),
         F.min(F.when(F.col("_mx") == F.col("_omax"), F.col("year"))).cast("int").alias("max_year"),
     )
-    return per_unit.withColumn("missing_years", F.col("_scope_years") - F.col("n_years")).drop("_scope_years")
+    return per_unit.join(scope_years, scope).withColumn(
+        "missing_years", F.col("_scope_years") - F.col("n_years")
+    ).drop("_scope_years")
 
 
 def coverage(obs_cells: DataFrame, classified: DataFrame) -> DataFrame:
@@ -159,18 +159,15 @@ def catalog_coverage(obs_cells: DataFrame, classified: DataFrame) -> DataFrame:
     """Per indicator with territory and time: units, years, and how many
     units hold every one of the indicator's years (null values count).
 
-    Lines are reduced once to distinct ``(code, unit, year)``; the year count
-    of each indicator is a window over that small result, partitioned by
-    code, which the per-unit and per-code groupings then reuse."""
+    Lines are reduced once to distinct ``(code, unit, year)``; the year count of
+    each indicator is an aggregate of that result, joined back per unit."""
     rows = unit_year_cells(obs_cells, classified, unit_pos="place_dim").where(F.col("place_dim").isNotNull())
     unit_years = rows.select("code", "unit_label", "year").distinct()
-    marked = unit_years.withColumn("n_years", F.size(F.collect_set("year").over(Window.partitionBy("code"))))
-    per_unit = marked.groupBy("code", "unit_label").agg(
-        F.count("*").alias("_years"), F.first("n_years").alias("n_years")
-    )
+    years = unit_years.groupBy("code").agg(F.count_distinct("year").alias("n_years"))
+    per_unit = unit_years.groupBy("code", "unit_label").agg(F.count("*").alias("_years")).join(years, "code")
     out = per_unit.groupBy("code").agg(
         F.count("*").alias("n_units"),
-        F.first("n_years").cast("long").alias("n_years"),
+        F.first("n_years").alias("n_years"),
         F.count_if(F.col("_years") == F.col("n_years")).alias("full"),
     )
     return out.select("code", "n_units", "n_years", "full", (F.col("n_units") - F.col("full")).alias("with_gaps"))

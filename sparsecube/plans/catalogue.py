@@ -318,7 +318,9 @@ def merge_registry(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def size_profile(spark: SparkSession, root: str) -> DataFrame:
     """Cells, default level and split plan of every indicator."""
-    return G.size_profile(registry_records(spark, root), classified(spark, root))
+    dims = classified(spark, root)
+    levels = D.indicator_levels(D.territorial_options(dims, gazetteer(spark, root)))
+    return G.size_profile(levels, dims)
 
 
 def stratified_sample(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparsecube.operators import cube as K
+from sparsecube.operators.dimensions import classify_dimensions
+from sparsecube.operators.registry import size_profile
 from sparsecube.plans import catalogue, observations
 from sparsecube.plans.inputs import classified, documents, gazetteer
+from sparsecube.sources.metadata import current_documents
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 T1 = dt.datetime(2026, 9, 1, 10, 0, 0)
@@ -72,6 +75,19 @@ REG = doc(
     details={"matTime": 2},
 )
 
+# No flag names the locality dimension: its label and options do.
+UNFLAGGED = doc(
+    "Locuinte pe localitati",
+    [
+        {"dimCode": 1, "label": "Judete", "options": [option("TOTAL", 112), option("Alba", 10), option("Cluj", 20)]},
+        {"dimCode": 2, "label": "Localitati", "options": [
+            option("TOTAL", 112), option("1017 MUNICIPIUL ALBA IULIA", 1017, 10),
+            option("54975 MUNICIPIUL CLUJ-NAPOCA", 54975, 20)]},
+        {"dimCode": 3, "label": "Ani", "options": [option("Anul 2020", 1)]},
+    ],
+    details={"matTime": 3, "matSiruta": 1},
+)
+
 EMPTY = doc("Indicator fara dimensiuni", [])
 
 
@@ -193,6 +209,37 @@ def test_extract_levels_on_paired_dimensions(spark, built):
         K.extract(*args, level="regiune")
 
 
+def test_localities_known_by_their_labels_are_paired_too(spark):
+    landed = [["Alba", "1017 MUNICIPIUL ALBA IULIA"], ["Cluj", "54975 MUNICIPIUL CLUJ-NAPOCA"], ["Alba", "TOTAL"], ["TOTAL", "TOTAL"]]
+    cells = spark.createDataFrame(
+        [("LOC1F", 0, i, [*places, "Anul 2020"], str(i), T0) for i, places in enumerate(landed)],
+        "code string, slice_id int, line_no int, labels array<string>, value_text string, landed_at timestamp")
+    meta = spark.createDataFrame([("LOC1F", T0, 200, UNFLAGGED)], "code string, fetched_at timestamp, http_status int, body string")
+    counties = spark.createDataFrame([("Alba",), ("Cluj",)], "county_name string")
+    docs = current_documents(meta)
+    args = (cells, docs, classify_dimensions(docs, counties), counties, "LOC1F")
+    assert sorted(r["Valoare"] for r in K.extract(*args, level="localitate").collect()) == [0.0, 1.0]
+    got = K.extract(*args, level="judet").collect()
+    assert [(r["Valoare"], r["Judete_nivel"], r["Localitati_nivel"]) for r in got] == [(2.0, "judet", "national")]
+
+
+def test_options_that_lines_cannot_tell_apart_are_refused(spark):
+    options = spark.createDataFrame(
+        [(0, 0, "a, b", "a b"), (0, 1, "a b", "a b"), (0, 2, "c", "c")], "dim_index int, option_pos int, label string, match_key string")
+    K.check_distinguishable(options, {0: options.where("option_pos = 2")})
+    K.check_distinguishable(options, {0: options.where("option_pos < 2")})
+    with pytest.raises(ValueError, match="a, b"):
+        K.check_distinguishable(options, {0: options.where("option_pos = 0")})
+
+
+def test_sizes_of_codes_that_the_catalogue_does_not_list(spark, built):
+    listed = [r["code"] for r in catalogue.size_profile(spark, built).collect()]
+    assert sorted(listed) == ["POP1A", "REG1E", "TRE1B"]
+    dims = classified(spark, built)
+    none = spark.createDataFrame([], "code string, finest_level string")
+    assert {r["code"]: r["default_level"] for r in size_profile(none, dims).collect()} == dict.fromkeys(listed)
+
+
 def test_default_level_is_checked_after_the_selection(spark, built):
     args = (spark.read.parquet(f"{built}/obs_cells.parquet"), documents(spark, built), classified(spark, built),
             gazetteer(spark, built), "REG1E")
