@@ -26,6 +26,8 @@ from sparsecube.llm.hashing import run_hashes, word_hashes
 WINDOW, ANCHOR = 20, 10
 # The sketch has two rows of this many cells; its map of cells counted twice takes 32 MB.
 CELL_BITS = 27
+# Cells are counted in parts of this size: a list of a part's cells takes four bytes a cell.
+PART_BITS = 18
 OTHER_STEP = np.uint64(0xAF251AF3B0F025B5)
 
 
@@ -49,7 +51,10 @@ def repeated_cells(texts: DataFrame) -> np.ndarray:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(found: list[np.ndarray]) -> pa.RecordBatch:
             cells, n = np.unique(np.concatenate([c for x in found for c in _cells(x)] or [np.zeros(0, np.int64)]), return_counts=True)
-            return pa.record_batch({"cell": pa.array(cells, pa.int64()), "n": pa.array(np.minimum(n, 2), pa.int64())})
+            packed = (((cells & ((1 << PART_BITS) - 1)) << 1) | (n > 1)).astype("<u4")
+            part, first = np.unique(cells >> PART_BITS, return_index=True)
+            lists = [x.tobytes() for x in np.split(packed, first[1:])][:len(part)]
+            return pa.record_batch({"part": pa.array(part, pa.int64()), "cells": pa.array(lists, pa.binary())})
 
         found, size = [], 0
         for batch in batches:
@@ -63,12 +68,31 @@ def repeated_cells(texts: DataFrame) -> np.ndarray:
                     found, size = [], 0
         yield counted(found)
 
-    cells = texts.select("text").mapInArrow(sketch, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("cell").bitwiseAND(F.lit(63)).cast("int"))
-    merged = cells.groupBy(F.shiftright("cell", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()  # as long as the sketch at most
-    out = np.zeros(1 << (CELL_BITS - 5), np.uint64)
-    out[merged["at"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
-    return out
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the lists of each part; they follow one another, so one part is held at a time."""
+
+        def bits(part: int, held: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch({"part": pa.array([part], pa.int64()), "bits": pa.array([np.packbits(held > 1, bitorder="little").tobytes()], pa.binary())})
+
+        last, held = None, None
+        for batch in batches:
+            for part, cells in zip(batch["part"].to_pylist(), batch["cells"], strict=True):
+                if part != last:
+                    if held is not None:
+                        yield bits(last, held)
+                    last, held = part, np.zeros(1 << PART_BITS, np.uint8)
+                packed = np.frombuffer(cells.as_buffer(), "<u4")
+                at = packed >> 1
+                held[at] = np.minimum(held[at] + 1 + (packed & 1), 2)
+        if held is not None:
+            yield bits(last, held)
+
+    lists = texts.select("text").mapInArrow(sketch, "part long, cells binary")
+    merged = lists.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "part long, bits binary")
+    out = np.zeros((1 << (CELL_BITS + 1 - PART_BITS), 1 << (PART_BITS - 6)), np.uint64)
+    for part, packed in merged.collect():  # one bit for each cell of the sketch
+        out[part] = np.frombuffer(packed, "<u8")
+    return out.reshape(-1)
 
 
 def candidate_windows(texts: DataFrame, repeated: np.ndarray) -> DataFrame:
