@@ -6,7 +6,7 @@ with the probability of their weighted Jaccard similarity; three draws make a
 band, and texts that agree in a band are candidates. In each group of candidates
 one text leads and the others are compared with it in full, so a group of n texts
 costs n comparisons. Those that the leader doesn't match are grouped again by
-longer bands. Equal texts are compared once, whatever their number.
+longer runs of bands. Equal texts are compared once, whatever their number.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from sparsecube.llm.hashing import mixed, run_hashes, word_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 10, 3
+# Bands in a row by which texts are grouped again.
+REACHES = (2, 3, 5, 8)
 # Word frequencies are counted in this many cells, so that every executor can hold them.
 CELLS = 1 << 16
 # How much the rarest shingle outweighs one that every text holds. Copies make their own
@@ -151,26 +153,47 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, thres
     )
 
 
+def regrouped(grouped: DataFrame, alike: DataFrame, signed: DataFrame) -> DataFrame:
+    """Further pairs for texts that the leader of a group didn't match.
+
+    Members of such a group are grouped again by longer runs of bands. A text without
+    a match meets the first member that has one and the first that has none, so a link
+    to either kind is found without comparing all members with each other.
+    """
+    marked = grouped.join(alike.withColumn("matched", F.lit(True)), ["doc_id", "leader"], "left").select(
+        "doc_id", "band", "key", F.coalesce("matched", F.lit(False)).alias("matched")
+    )
+    left = marked.where("not matched").select("band", "key").distinct()
+    circle = F.concat("bands", "bands")
+    runs = (
+        marked.join(left, ["band", "key"], "left_semi")
+        .join(signed.select("doc_id", "bands"), "doc_id")
+        .select("doc_id", "matched", "band", circle.alias("circle"), F.explode(F.array(*map(F.lit, REACHES))).alias("reach"))
+        .select("doc_id", "matched", F.xxhash64("band", F.slice("circle", F.col("band") + 1, F.col("reach"))).alias("run"))
+    )
+    firsts = runs.groupBy("run").agg(
+        F.min(F.when(F.col("matched"), F.col("doc_id"))).alias("matched_id"),
+        F.min(F.when(~F.col("matched"), F.col("doc_id"))).alias("other_id"),
+    ).where("other_id is not null")
+    return (
+        runs.where("not matched").join(firsts, "run")
+        .select("doc_id", F.explode(F.array("matched_id", "other_id")).alias("leader"))
+        .where("doc_id != leader")
+        .distinct()
+    )
+
+
 def find_links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """Links (``doc_id``, ``leader``) between similar texts; ``signed`` has each text once."""
-    links, texts = None, None
-    rows = signed.select("doc_id", "bands", F.posexplode("bands").alias("band", "key"))
-    for reach in range(1, BANDS + 1):
-        leaders = rows.groupBy("band", "key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-        grouped = saved(rows.join(leaders, ["band", "key"]).where("doc_id != leader"))
-        if grouped.isEmpty():
-            break
-        pairs = saved(grouped.select("doc_id", "leader").distinct())
-        if texts is None:
-            wanted = pairs.select("doc_id").union(pairs.select("leader")).distinct()
-            whole = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
-            texts = saved(docs.select("doc_id", whole).join(wanted, "doc_id").dropDuplicates(["doc_id"]))
-        alike = saved(similar_pairs(pairs, texts, weights, threshold))
-        links = alike if links is None else links.union(alike)
-        # What a leader doesn't match is grouped by one more band, without that leader.
-        chained = F.xxhash64("key", F.get("bands", F.pmod(F.col("band") + reach, F.lit(BANDS))))
-        rows = grouped.join(alike, ["doc_id", "leader"], "left_anti").select("doc_id", "bands", "band", chained.alias("key"))
-    return links if links is not None else signed.select("doc_id", F.col("doc_id").alias("leader")).limit(0)
+    rows = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    leaders = rows.groupBy("band", "key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    grouped = saved(rows.join(leaders, ["band", "key"]).where("doc_id != leader"))
+    pairs = saved(grouped.select("doc_id", "leader").distinct())
+    wanted = pairs.select("doc_id").union(pairs.select("leader")).distinct()
+    whole = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
+    texts = saved(docs.select("doc_id", whole).join(wanted, "doc_id").dropDuplicates(["doc_id"]))
+    alike = saved(similar_pairs(pairs, texts, weights, threshold))
+    return saved(alike.union(similar_pairs(regrouped(grouped, alike, signed), texts, weights, threshold)))
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
