@@ -3,14 +3,17 @@
 A text is a bag of five-word shingles weighted by TF-IDF. Improved consistent
 weighted sampling (Ioffe 2010) draws from each bag shingles that two bags share
 with the probability of their weighted Jaccard similarity; three draws make a
-band, and texts that agree in a band are candidates. In each group of candidates
-one text leads and the others are compared with it in full, so a group of n texts
-costs n comparisons. Those that the leader doesn't match are grouped again by
-longer runs of bands. Equal texts are compared once, whatever their number.
+band, and texts that agree in a band are candidates. In a small group of candidates
+all are compared with each other. In a large one the shortest text leads and the others
+are compared with it, so a group of n texts costs about n comparisons. Texts of one
+template agree in their bands without being near copies, so unless all match the leader
+they are grouped again by what they hold and it lacks, until there is nothing new to
+compare. Equal texts are compared once, whatever their number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsecube.llm.components import components
-from sparsecube.llm.frames import saved
+from sparsecube.llm.frames import saved, sized
 from sparsecube.llm.hashing import mixed, run_hashes, word_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 10, 3
-# Bands in a row by which texts are grouped again.
-REACHES = (2, 3, 5, 8)
+# A text is grouped again by at most this many of the shingles that its leader lacks, and
+# by fewer if near copies still share one of them but for this chance.
+OWN_SHINGLES, MISSED = 32, 1e-3
+# The most members of a group that are all compared with each other. It doubles each time
+# texts are grouped again, so that few stubborn groups don't take a round for every leader.
+SMALL = 16
 # Word frequencies are counted in this many cells, so that every executor can hold them.
 CELLS = 1 << 16
 # How much the rarest shingle outweighs one that every text holds. Copies make their own
@@ -116,84 +123,112 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / total if total else 0.0
 
 
+def own_keys(bag: tuple[np.ndarray, np.ndarray], leader: tuple[np.ndarray, np.ndarray], leader_id: int, threshold: float) -> np.ndarray:
+    """Keys of shingles that a text holds more often than its leader, chosen alike for all texts of that leader.
+
+    A near copy lacks at most the share ``1 - threshold`` of the text. The more of the
+    text is its own, the more of that it shares with a near copy, and the fewer keys do.
+    """
+    held = np.zeros(len(bag[0]), np.float32)
+    _, i, j = np.intersect1d(bag[0], leader[0], assume_unique=True, return_indices=True)
+    held[i] = leader[1][j]
+    own = bag[1] > held
+    lacking = (1 - threshold) * float(bag[1].sum()) / max(float((bag[1] - held)[own].sum()), 1e-9)
+    wanted = OWN_SHINGLES if lacking >= 1 else min(OWN_SHINGLES, math.ceil(math.log(MISSED) / math.log(max(lacking, MISSED))))
+    salt = mixed(np.array([leader_id], np.int64).view(np.uint64))
+    return np.sort(mixed(bag[0][own] + salt))[:wanted]
+
+
 def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id``, a digest of the text and the band keys (none for a text without words)."""
+    """``doc_id``, a digest of the text, its weight and the band keys (none for a text without words)."""
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = (weighted_shingles(x.as_buffer(), sent.value) for x in batch["text"])
-            keys = [band_keys(*bag).astype(np.int64) if len(bag[0]) else [] for bag in bags]
-            yield pa.record_batch([batch["doc_id"], batch["digest"], pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "digest", "bands"])
+            sizes, keys = [], []
+            for x in batch["text"]:
+                bag = weighted_shingles(x.as_buffer(), sent.value)
+                sizes.append(float(bag[1].sum(dtype=np.float64)))
+                keys.append(band_keys(*bag).astype(np.int64) if len(bag[0]) else [])
+            yield pa.record_batch(
+                [batch["doc_id"], batch["digest"], pa.array(sizes, pa.float64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "size", "bands"],
+            )
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text")).mapInArrow(
-        sign, "doc_id long, digest binary, bands array<long>"
+        sign, "doc_id long, digest binary, size double, bands array<long>"
     )
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (``doc_id``, ``leader``) whose texts are at least ``threshold`` similar."""
+def candidate_pairs(members: DataFrame, small: int = SMALL) -> DataFrame:
+    """Pairs to compare in each group (``key``): ``doc_id``, a shorter ``leader`` and ``large``.
+
+    Small groups give all their pairs, ``large`` ones each member with the shortest.
+    Groups whose members all matched the leader they had before are linked already.
+    """
+    groups = members.groupBy("key").agg(
+        F.min(F.struct("size", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n"), F.bool_and("matched").alias("linked")
+    ).where("n > 1 and not linked")
+    grouped = members.join(groups, "key")
+    led = grouped.where((F.col("n") > small) & (F.col("doc_id") != F.col("leader"))).select("doc_id", "leader", F.lit(True).alias("large"))
+    few = grouped.where(F.col("n") <= small).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")))["doc_id"].alias("ids"))
+    longer = F.transform("ids", lambda x, i: F.transform(
+        F.slice("ids", i + 2, F.lit(small)), lambda y: F.struct(y.alias("doc_id"), x.alias("leader"), F.lit(False).alias("large"))
+    ))
+    return led.union(few.select(F.inline(F.flatten(longer)))).groupBy("doc_id", "leader").agg(F.bool_or("large").alias("large"))
+
+
+def compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """``pairs`` with ``matched``, whether their texts are at least ``threshold`` similar, the
+    weight of the first text and, for pairs of large groups, the keys to group it by next."""
     sent = pairs.sparkSession.sparkContext.broadcast(weights)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, bag = None, None
+        last, lead = None, None
         for batch in batches:
-            alike = []
-            for leader, a, b in zip(batch["leader"].to_pylist(), batch["a"], batch["b"], strict=True):
+            sizes, matched, keys = [], [], []
+            for leader, large, a, b in zip(batch["leader"].to_pylist(), batch["large"].to_pylist(), batch["a"], batch["b"], strict=True):
                 if leader != last:  # pairs of a leader mostly follow one another
-                    last, bag = leader, weighted_shingles(b.as_buffer(), sent.value)
-                alike.append(similarity(weighted_shingles(a.as_buffer(), sent.value), bag) >= threshold)
-            yield batch.select(["doc_id", "leader"]).filter(pa.array(alike, pa.bool_()))
+                    last, lead = leader, weighted_shingles(b.as_buffer(), sent.value)
+                bag = weighted_shingles(a.as_buffer(), sent.value)
+                sizes.append(float(bag[1].sum(dtype=np.float64)))
+                matched.append(similarity(bag, lead) >= threshold)
+                keys.append(own_keys(bag, lead, leader, threshold).astype(np.int64) if large else [])
+            yield pa.record_batch(
+                [batch["doc_id"], batch["leader"], batch["large"], pa.array(sizes, pa.float64()), pa.array(matched, pa.bool_()),
+                 pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "leader", "large", "size", "matched", "keys"],
+            )
 
     member = texts.select("doc_id", F.col("text").alias("a"))
     lead = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("b"))
-    return pairs.join(member, "doc_id").join(lead, "leader").select("doc_id", "leader", "a", "b").mapInArrow(
-        compare, "doc_id long, leader long"
-    )
-
-
-def regrouped(grouped: DataFrame, alike: DataFrame, signed: DataFrame) -> DataFrame:
-    """Further pairs for texts that the leader of a group didn't match.
-
-    Members of such a group are grouped again by longer runs of bands. A text without
-    a match meets the first member that has one and the first that has none, so a link
-    to either kind is found without comparing all members with each other.
-    """
-    marked = grouped.join(alike.withColumn("matched", F.lit(True)), ["doc_id", "leader"], "left").select(
-        "doc_id", "band", "key", F.coalesce("matched", F.lit(False)).alias("matched")
-    )
-    left = marked.where("not matched").select("band", "key").distinct()
-    circle = F.concat("bands", "bands")
-    runs = (
-        marked.join(left, ["band", "key"], "left_semi")
-        .join(signed.select("doc_id", "bands"), "doc_id")
-        .select("doc_id", "matched", "band", circle.alias("circle"), F.explode(F.array(*map(F.lit, REACHES))).alias("reach"))
-        .select("doc_id", "matched", F.xxhash64("band", F.slice("circle", F.col("band") + 1, F.col("reach"))).alias("run"))
-    )
-    firsts = runs.groupBy("run").agg(
-        F.min(F.when(F.col("matched"), F.col("doc_id"))).alias("matched_id"),
-        F.min(F.when(~F.col("matched"), F.col("doc_id"))).alias("other_id"),
-    ).where("other_id is not null")
+    leaders = saved(pairs.select("leader").distinct())
     return (
-        runs.where("not matched").join(firsts, "run")
-        .select("doc_id", F.explode(F.array("matched_id", "other_id")).alias("leader"))
-        .where("doc_id != leader")
-        .distinct()
+        member.join(sized(pairs, "doc_id", "leader"), "doc_id")
+        .join(lead.join(sized(leaders, "leader"), "leader"), "leader")
+        .select("doc_id", "leader", "large", "a", "b")
+        .mapInArrow(compare, "doc_id long, leader long, large boolean, size double, matched boolean, keys array<long>")
     )
 
 
 def find_links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """Links (``doc_id``, ``leader``) between similar texts; ``signed`` has each text once."""
-    rows = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    leaders = rows.groupBy("band", "key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    grouped = saved(rows.join(leaders, ["band", "key"]).where("doc_id != leader"))
-    pairs = saved(grouped.select("doc_id", "leader").distinct())
+    rows = signed.select("doc_id", "size", F.posexplode("bands").alias("band", "key"))
+    pairs = saved(candidate_pairs(rows.select("doc_id", "size", F.lit(False).alias("matched"), F.xxhash64("band", "key").alias("key"))))
     wanted = pairs.select("doc_id").union(pairs.select("leader")).distinct()
     whole = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
     texts = saved(docs.select("doc_id", whole).join(wanted, "doc_id").dropDuplicates(["doc_id"]))
-    alike = saved(similar_pairs(pairs, texts, weights, threshold))
-    return saved(alike.union(similar_pairs(regrouped(grouped, alike, signed), texts, weights, threshold)))
+    judged = saved(compared(pairs, texts, weights, threshold))
+    small = SMALL
+    while True:
+        small *= 2
+        again = candidate_pairs(judged.select("doc_id", "size", "matched", F.explode("keys").alias("key")), small).alias("new")
+        known = (F.col("new.doc_id") == F.col("old.doc_id")) & (F.col("new.leader") == F.col("old.leader"))
+        pairs = saved(again.join(judged.alias("old"), known & (F.col("old.large") | ~F.col("new.large")), "left_anti"))
+        if pairs.isEmpty():
+            return judged.where("matched").select("doc_id", "leader")
+        judged = judged.union(saved(compared(pairs, texts, weights, threshold)))
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -119,6 +119,20 @@ def test_near_copies(spark, docs):
     assert got[0] == got[1] == 0 and got[10] == 10 and got[11] == 11 and got[None] is None
 
 
+def test_near_copies_among_many_texts_of_one_template(spark):
+    words = iter(f"w{x}" for x in np.random.default_rng(9).permutation(100_000))
+    template = [next(words) for _ in range(340)]
+    texts = []
+    for _ in range(300):  # two texts of a pair are 0.82 similar, others 0.74
+        shared = [next(words) for _ in range(20)]
+        texts += [" ".join(template + shared + [next(words) for _ in range(40)]) for _ in range(2)]
+    order = np.random.default_rng(10).permutation(len(texts)).tolist()
+    rows = spark.createDataFrame(list(zip(order, texts, strict=True)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.group_near_copies(rows).collect()}
+    pairs = list(zip(order[::2], order[1::2], strict=True))
+    assert sum(got[a] == got[b] for a, b in pairs) >= 297 and len(set(got.values())) >= 300
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 202), (202, 200), (300, 300)]
     got = {r.id: r.class_id for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
