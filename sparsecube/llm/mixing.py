@@ -1,8 +1,9 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Token counts are summed by source, language and topic. The cells of that table are
-raked until its marginals equal the targets, and a document's chance to be sampled
-is its cell's raked weight against the tokens the cell holds.
+raked until its marginals equal the targets, and how often a document is to be used
+is its cell's raked weight against the tokens the cell holds. Documents of scarce
+cells are used more than once.
 """
 
 from __future__ import annotations
@@ -71,23 +72,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
 
 
 def sampling_rates(cells: DataFrame, keep: float) -> DataFrame:
-    """``cells`` with ``probability``, proportional to weight by token but at most 1,
-    scaled so that the share ``keep`` of all tokens is expected to be sampled."""
-    ratio = F.col("weight") / F.col("tokens")
-    total, top = cells.agg(F.sum("tokens"), F.max(ratio)).first()
-    if not total or not top:
-        return cells.withColumn("probability", F.lit(0.0))
-    wanted, scale = keep * total, keep * total
-    for _ in range(40):  # cells that are taken whole leave their surplus to the others
-        whole, rest = cells.agg(
-            F.sum(F.when(ratio * scale >= 1, F.col("tokens")).otherwise(0)),
-            F.sum(F.when(ratio * scale < 1, F.col("weight")).otherwise(0.0)),
-        ).first()
-        new = (wanted - whole) / rest if rest > 0 and wanted > whole else scale
-        if abs(new - scale) <= 1e-9 * scale:
-            break
-        scale = new
-    return cells.withColumn("probability", F.least(F.lit(1.0), ratio * scale))
+    """``cells`` with ``rate``, the expected uses of each of its documents: proportional to weight
+    by token, and such that the share ``keep`` of the number of all tokens is expected."""
+    total, weight = cells.agg(F.sum("tokens"), F.sum("weight")).first()
+    scale = keep * total / weight if total and weight else 0.0
+    return cells.withColumn("rate", F.col("weight") / F.col("tokens") * F.lit(scale))
 
 
 def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = 0.7,
@@ -96,13 +85,14 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, pow
 
     ``docs`` needs ``doc_id``, ``text``, ``source`` and ``lang``; other columns are
     ignored. ``targets`` maps a dimension to the share of each value; a dimension
-    without targets gets its own shares raised to ``power``. About the share
-    ``keep`` of all tokens is sampled; small cells that would have to give more
-    than they hold are taken whole.
+    without targets gets its own shares raised to ``power``. The sample has about
+    the share ``keep`` of the number of all tokens, repeated ones included.
 
     Each row of ``docs`` gives one row: id, the three dimensions, ``n_tokens``
-    (words, at least 1, so that empty texts can be sampled too), ``probability``
-    and ``selected``. Null sources and languages count as the value ``""``. The
+    (words, at least 1, so that empty texts can be sampled too), ``rate``, the
+    expected number of uses, ``uses``, its whole part and by chance one more, and
+    ``selected``, whether it is used at all. The targets hold for tokens times
+    ``uses``. Null sources and languages count as the value ``""``. The
     choice depends on the id and ``seed`` alone, so repeated rows share it. An
     empty table gives an empty result.
     """
@@ -121,8 +111,8 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, pow
             shares[dim] = docs.sparkSession.createDataFrame(given, f"{dim} string, share double")
         else:
             shares[dim] = tempered(cells, dim, power)
-    rated = saved(sampling_rates(rake(cells, shares), keep)).select(*DIMS, "probability")
+    rated = saved(sampling_rates(rake(cells, shares), keep)).select(*DIMS, "rate")
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return rows.join(sized(rated, *DIMS), list(DIMS)).select(
-        "doc_id", *DIMS, "n_tokens", "probability", (chance < F.col("probability")).alias("selected")
-    )
+        "doc_id", *DIMS, "n_tokens", "rate", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")).alias("uses")
+    ).withColumn("selected", F.col("uses") > 0)

@@ -224,6 +224,15 @@ def test_mixing_meets_its_targets(spark):
     assert abs(got.where("source = 'small'").count() / n - 0.2) < 0.04 and abs(got.where("lang = 'fr'").count() / n - 0.4) < 0.05
 
 
+def test_mixing_meets_its_targets_at_the_defaults(spark):
+    rows = [(i, "w " * 10, "en" if i % 20 else "fr", "one") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = mixing.mix(docs, {"lang": {"en": 0.7, "fr": 0.3}})
+    used = {r.lang: r.n for r in got.groupBy("lang").agg(F.sum(F.col("n_tokens") * F.col("uses")).alias("n")).collect()}
+    total = sum(used.values())
+    assert abs(used["fr"] / total - 0.3) < 0.02 and abs(total / 80_000 - 0.9) < 0.02
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, docs):
     for name, stage in corpus_pipeline.STAGES:
         for table in (docs, docs.limit(0)):
