@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparsecube.llm.frames import let, saved, sized
+from sparsecube.llm.frames import SPACES, let, saved, sized
 
 # The forms, possessive where that changes no match, so that long runs take linear time.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -22,35 +22,44 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 # A word that may be an identifier: it has a digit or an at sign.
 TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-# The two words before an identifier; only this many characters are searched for them.
-CONTEXT, CONTEXT_CHARS = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$", 80
+# The last two words of a text that is turned round, which takes linear time.
+CONTEXT = r"^[\x20\x09-\x0D]*+([^\x20\x09-\x0D]++[\x20\x09-\x0D]++[^\x20\x09-\x0D]++)"
+# Stands for the words that are missing before the first ones of a text.
+NO_WORDS = "\x02 \x02"
 
 SPANS = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
 BLOCK = 128
 
 
-def spans(text: Column, pattern: str, kind: int) -> Column:
-    """Every match of ``pattern`` with its place in code points and the text before it, as structs."""
+def spans(text: Column, pattern: str, kind: int, context: bool = False) -> Column:
+    """Every match of ``pattern`` with its place in code points, as structs; with ``context``, for
+    a pattern of whole words, also the two words before it, matches included."""
+
+    def last_words(acc: Column, x: Column) -> Column:
+        if not context:
+            return F.lit("")
+        return F.reverse(F.regexp_extract(F.reverse(F.concat(acc["read"], x["before"])), CONTEXT, 1))
 
     def place(acc: Column, x: Column) -> Column:
         start = acc["at"] + F.length(x["before"])
-        return let(start, lambda at: let(at + F.length(x["value"]), lambda end: F.struct(
+        return let(start, lambda at: let(at + F.length(x["value"]), lambda end: let(last_words(acc, x), lambda before: F.struct(
             end.alias("at"),
             F.concat(acc["out"], F.array(F.struct(
-                at.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"),
-                F.right(x["before"], F.lit(CONTEXT_CHARS)).alias("before"),
+                at.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"), before.alias("before"),
             ))).alias("out"),
-        )))
+            (F.concat(before, F.lit(" "), x["value"]) if context else before).alias("read"),
+        ))))
 
     def place_block(acc: Column, block: Column) -> Column:
-        placed = F.aggregate(block, F.struct(acc["at"].alias("at"), F.array().cast(SPANS).alias("out")), place)
-        return let(placed, lambda x: F.struct(x["at"].alias("at"), F.concat(acc["out"], x["out"]).alias("out")))
+        empty = F.struct(acc["at"].alias("at"), F.array().cast(SPANS).alias("out"), acc["read"].alias("read"))
+        placed = F.aggregate(block, empty, place)
+        return let(placed, lambda x: F.struct(x["at"].alias("at"), F.concat(acc["out"], x["out"]).alias("out"), x["read"].alias("read")))
 
     def placed(between: Column, found: Column) -> Column:
         matches = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("before"), found.alias("value"))
         # Arrays are copied when they grow: in blocks, a text full of numbers costs little more than others.
         blocks = let(matches, lambda m: F.transform(F.sequence(F.lit(1), F.size(m), F.lit(BLOCK)), lambda i: F.slice(m, i, BLOCK)))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"), F.lit(f"{NO_WORDS} ").alias("read"))
         return F.aggregate(blocks, start, place_block, lambda acc: acc["out"])
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -118,17 +127,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = saved(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
         .select("row", "doc_id", base_spans(F.col("text")).alias("base"),
-                F.when(F.col("text").rlike("[0-9@]"), spans(F.col("text"), TOKEN, 4)).alias("tokens"))
+                F.when(F.col("text").rlike("[0-9@]"), spans(F.col("text"), TOKEN, 4, context=True)).alias("tokens"))
     )
     token = F.col("token")
     tokens = saved(
         rows.select("row", "base", F.explode("tokens").alias("token"))
         .select(
             "row", token.dropFields("before").alias("token"),
-            F.regexp_replace(F.lower(F.regexp_extract(token["before"], CONTEXT, 1)), "[0-9]+", "0").alias("pattern"),
+            F.regexp_replace(F.regexp_replace(F.lower(token["before"]), "[0-9]+", "0"), SPACES, " ").alias("pattern"),
             F.exists("base", lambda b: (b["start"] < token["end"]) & (b["end"] > token["start"])).alias("seed"),
         )
-        .where("pattern != ''")
     )
     mentions = saved(tokens.groupBy("pattern", F.xxhash64("token.value").alias("instance")).agg(F.max("seed").alias("seed")))
     trusted = confident_patterns(mentions)

@@ -164,6 +164,15 @@ def test_personal_data_by_form_and_context(spark):
     assert got[12].spans == "email:3:8,email:8:13,ip:24:31" and got[10].spans == got[11].spans == got[13].spans == ""
 
 
+def test_personal_data_at_the_start_of_a_text_and_after_other_numbers(spark):
+    # Made-up addresses and numbers.
+    seeds = [f"user{i}@mail.example" for i in range(6)]
+    texts = [f"{x} wrote" for x in seeds] + [f"customer number 12 or {x}" for x in seeds] + ["QX-77-13 wrote", "customer number 12 or QX-88-14"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.span_digests(rows).collect()}
+    assert got[12] == "identifier:0:8" and got[13] == "identifier:22:30"
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(jobs.URL_RULES + [(None, "/", "block"), ("site.org", "/a/b", "block")], "host string, path string, verdict string")
     urls = {
