@@ -4,8 +4,8 @@ Every text is cut where its own bytes say so, so that equal texts are cut alike
 wherever they lie. A chunk's identifier is its SHA-256 digest: equal identifiers
 mean equal chunks. A document becomes the ordered list of its identifiers, its
 recipe, and documents are compared by recipe, so a long text never moves between
-executors; about one byte in thirty does. ``chunk_table`` is the store behind the
-recipes, with every different chunk once.
+executors; about one byte in thirty does. ``chunk_table`` lists every different chunk
+once; comparing documents doesn't need it.
 """
 
 from __future__ import annotations
