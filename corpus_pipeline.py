@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target weights."""
+    """The documents that a sample with the target weights uses, each once however often it is used."""
     return keep_documents(docs, mixing.mix(docs).where("selected"))
 
 
