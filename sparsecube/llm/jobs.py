@@ -12,6 +12,7 @@ from sparsecube.llm import (
     exact_dedup,
     host_rules,
     language,
+    language_model,
     mixing,
     near_dedup,
     personal_data,
@@ -99,3 +100,12 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(fold(5) == 0, F.lit(False))
     model = quality_model.train(docs, labels.where(~held_out))
     return quality_model.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of every document by a model learned without fold 2 of 7."""
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    return language_model.score_texts(documents(spark, root), ~held_out).select(
+        "doc_id", held_out.alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte",
+    )
