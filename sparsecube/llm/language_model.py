@@ -31,7 +31,7 @@ ORDERS = (2, 3, 5)
 CELL_BITS, PART_BITS = 20, 16
 END = 256
 # Bytes whose bits are looked at together, and the bits after which weights are learned again.
-PIECE, FIRST_BLOCK, LAST_BLOCK = 1 << 16, 1024, 8192
+PIECE, FIRST_BLOCK, LAST_BLOCK = 1 << 15, 2048, 8192
 # A guess is the logarithm of the odds in sixteenths.
 UNIT, PRIOR = 16, 0.2
 BUCKETS = 32
@@ -73,22 +73,41 @@ class ByteCode:
         return length, self.node[at], self.bit[at]
 
 
-def coded(text: bytes, code: ByteCode) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """The cells for each context length and the value of every bit of ``text``, piece by piece."""
-    for start in range(0, len(text) + 1, PIECE):
-        piece = text[start:start + PIECE]
-        symbols = np.frombuffer(piece, np.uint8).astype(np.int64)
-        if start + PIECE > len(text):
-            symbols = np.append(symbols, END)
-        before = text[max(start - 8, 0):start].rjust(8, b"\0") + piece
-        last = np.ndarray(len(symbols), "<u8", before, strides=(1,))  # the eight bytes before each
-        length, node, bit = code.bits(symbols)
-        place, cells = NODE[node], []
-        for order, odd in zip(ORDERS, MIX, strict=True):
-            context = (last >> np.uint64(64 - 8 * order)) * odd
-            context = (context ^ (context >> np.uint64(32))) * odd >> np.uint64(64 - CELL_BITS)
-            cells.append(np.repeat(context.astype(np.int64), length) ^ place)
-        yield cells, bit
+def coded(texts: list[bytes], code: ByteCode) -> Iterator[tuple[list[tuple[int, int]], list[np.ndarray], np.ndarray]]:
+    """The bits of ``texts`` in groups: whose they are, their cell for each context length and their values.
+
+    Short texts share a group and long ones take several; the first part lists the number of
+    each text in the group and where its bits end.
+    """
+    group, size = [], 0
+    for number, text in enumerate(texts):
+        for start in range(0, len(text) + 1, PIECE):
+            group.append((number, text[max(start - 8, 0):start].rjust(8, b"\0"), text[start:start + PIECE], start + PIECE > len(text)))
+            size += len(group[-1][2])
+            if size >= PIECE:
+                yield _coded_group(group, code)
+                group, size = [], 0
+    if group:
+        yield _coded_group(group, code)
+
+
+def _coded_group(group: list[tuple[int, bytes, bytes, bool]], code: ByteCode) -> tuple[list[tuple[int, int]], list[np.ndarray], np.ndarray]:
+    data = b"".join(before + piece + b"\0" for _, before, piece, _ in group)
+    n_symbols = np.array([len(piece) + ends for _, _, piece, ends in group])
+    last = np.cumsum(n_symbols)
+    first_at = np.cumsum([0] + [len(piece) + 9 for _, _, piece, _ in group[:-1]])
+    at = np.arange(last[-1]) + np.repeat(first_at - last + n_symbols, n_symbols)
+    before = np.ndarray(len(data) - 8, "<u8", data, strides=(1,))[at]  # the eight bytes before each symbol
+    symbols = np.frombuffer(data, np.uint8)[8:][at].astype(np.int64)
+    symbols[last[[ends for _, _, _, ends in group]] - 1] = END
+    length, node, bit = code.bits(symbols)
+    place, cells = NODE[node], []
+    for order, odd in zip(ORDERS, MIX, strict=True):
+        context = (before >> np.uint64(64 - 8 * order)) * odd
+        context = (context ^ (context >> np.uint64(32))) * odd >> np.uint64(64 - CELL_BITS)
+        cells.append(np.repeat(context.astype(np.int64), length) ^ place)
+    ends = np.cumsum(length)[last - 1].tolist()
+    return [(number, end) for (number, *_), end in zip(group, ends, strict=True)], cells, bit
 
 
 def normalised(x: pa.Scalar) -> bytes:
@@ -147,10 +166,9 @@ def learned_odds(docs: DataFrame, code: ByteCode) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(ORDERS), slots), np.uint32)
         for batch in batches:
-            for x in batch["text"]:
-                for cells, bit in coded(normalised(x), sent.value):
-                    for row, of_order in zip(counts, cells, strict=True):
-                        np.add.at(row, of_order * 2 + bit, np.uint32(1))
+            for _, cells, bit in coded([normalised(x) for x in batch["text"]], sent.value):
+                for row, of_order in zip(counts, cells, strict=True):
+                    np.add.at(row, of_order * 2 + bit, np.uint32(1))
         parts = counts.reshape(-1, 1 << PART_BITS)
         for part, held in enumerate(parts):
             for scale in (1, 1 << 8, 1 << 16, 1 << 24):  # digits of the counts: mostly small ones
@@ -187,31 +205,44 @@ def learned_odds(docs: DataFrame, code: ByteCode) -> np.ndarray:
     return out.reshape(len(ORDERS), -1)
 
 
-def text_bits(text: bytes, code: ByteCode, odds: np.ndarray) -> float:
-    """Minus the binary logarithm of the probability of ``text``."""
-    weights = np.full(2 * len(ORDERS), START_WEIGHT, np.float32)
-    weights[len(ORDERS):] = 0  # what certainty adds to the weights
-    shift, total, size = np.zeros(BUCKETS, np.float32), 0.0, FIRST_BLOCK
-    for cells, bit in coded(text, code):
+class Mixer:
+    """What is learned while one text is read: weights of the guesses and corrections of their sum."""
+
+    def __init__(self) -> None:
+        self.weights = np.full(2 * len(ORDERS), START_WEIGHT, np.float32)
+        self.weights[len(ORDERS):] = 0  # what certainty adds to the weights
+        self.shift, self.size, self.total = np.zeros(BUCKETS, np.float32), FIRST_BLOCK, 0.0
+
+    def read(self, guesses: np.ndarray, signs: np.ndarray) -> None:
+        """Add up the cost of the next bits (``signs``: 1 or -1), learning after each block."""
+        start = 0
+        while start < len(signs):
+            seen, sign = guesses[:, start:start + self.size], signs[start:start + self.size]
+            mixed = self.weights @ seen
+            bucket = np.clip(mixed * 2 + BUCKETS // 2, 0, BUCKETS - 1).astype(np.int64)
+            against = np.exp(np.minimum(-sign * (mixed + self.shift[bucket]), 60))
+            self.total += float(np.log1p(against).sum(dtype=np.float64))
+            error = sign * (against / (1 + against)) / np.float32(len(sign) ** 0.5)
+            self.weights += RATE * (seen @ error)
+            self.shift += SHIFT_RATE * np.bincount(bucket, error, BUCKETS)
+            start += self.size
+            self.size = min(2 * self.size, LAST_BLOCK)
+
+
+def text_bits(texts: list[bytes], code: ByteCode, odds: np.ndarray) -> list[float]:
+    """Minus the binary logarithm of the probability of each text."""
+    mixers = [Mixer() for _ in texts]
+    for owners, cells, bit in coded(texts, code):
         guesses = np.empty((2 * len(ORDERS), len(bit)), np.float32)
         for guess, row, at in zip(guesses, odds, cells, strict=False):
             np.multiply(row[at], np.float32(1 / UNIT), out=guess)
-        guesses[len(ORDERS):] = guesses[:len(ORDERS)] * (np.abs(guesses[len(ORDERS) - 1]) / 4)
-        signs = (2 * bit - 1).astype(np.float32)
-        start = 0
-        while start < len(bit):
-            seen, sign = guesses[:, start:start + size], signs[start:start + size]
-            mixed = weights @ seen
-            bucket = np.clip(mixed * 2 + BUCKETS // 2, 0, BUCKETS - 1).astype(np.int64)
-            against = np.exp(np.minimum(-sign * (mixed + shift[bucket]), 60))
-            total += float(np.log1p(against).sum(dtype=np.float64))
-            error = sign * (against / (1 + against))
-            rate = RATE / len(sign) ** 0.5
-            weights += rate * (seen @ error)
-            shift += SHIFT_RATE / len(sign) ** 0.5 * np.bincount(bucket, error, BUCKETS)
-            start += size
-            size = min(2 * size, LAST_BLOCK)
-    return total / np.log(2)
+        certainty = np.abs(guesses[len(ORDERS) - 1]) / 4
+        np.multiply(guesses[:len(ORDERS)], certainty, out=guesses[len(ORDERS):])
+        signs, start = (2 * bit - 1).astype(np.float32), 0
+        for number, end in owners:
+            mixers[number].read(guesses[:, start:end], signs[start:end])
+            start = end
+    return [mixer.total / float(np.log(2)) for mixer in mixers]
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -239,14 +270,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {word: (n, float(np.log10(n + 1))) for word, n in frequent.value.items()}
         for batch in batches:
-            rows = []
-            for x in batch["text"]:
-                data = normalised(x)
+            rows, texts = [], [normalised(x) for x in batch["text"]]
+            for data, bits in zip(texts, text_bits(texts, *model.value), strict=True):
                 words = Counter(data.split())
                 words[END_WORD] = 1
                 found = [(known[word], n) for word, n in words.items() if word in known]
                 rare = [(word, n) for word, n in words.items() if word not in known]
-                bits = text_bits(data, *model.value)
                 rows.append((words.total(), sum(n for _, n in found), sum(log * n for (_, log), n in found),
                              [word for word, _ in rare], [n for _, n in rare], bits, max(len(data), 1)))
             columns = zip(*rows, strict=True)

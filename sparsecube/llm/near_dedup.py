@@ -4,16 +4,18 @@ A text is a bag of five-word shingles weighted by TF-IDF. Improved consistent
 weighted sampling (Ioffe 2010) draws from each bag shingles that two bags share
 with the probability of their weighted Jaccard similarity; three draws make a
 band, and texts that agree in a band are candidates. In a small group of candidates
-all are compared with each other. In a large one the shortest text leads and the others
-are compared with it, so a group of n texts costs about n comparisons. Texts of one
-template agree in their bands without being near copies, so unless all match the leader
-they are grouped again by what they hold and it lacks, until there is nothing new to
-compare. Equal texts are compared once, whatever their number.
+all are compared with each other. In a large one the most central text leads and the others
+are compared with it, so a group of n texts costs about n comparisons.
+
+Texts that share a passage or a template agree in their bands without being near copies.
+Where some don't match their leader, the group is searched once more by prefixes (Chaudhuri,
+Ganti and Kaushik 2006): if all shingles are put in one order, near copies share one among the
+first of either text. In an order from rare to frequent these are not the shared passage's, so
+the groups are small, and no pair is lost. Equal texts are compared once, whatever their number.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +29,12 @@ from sparsecube.llm.hashing import mixed, run_hashes, word_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 10, 3
-# A text is grouped again by at most this many of the shingles that its leader lacks, and
-# by fewer if near copies still share one of them but for this chance.
-OWN_SHINGLES, MISSED = 32, 1e-3
-# The most members of a group that are all compared with each other. It doubles each time
-# texts are grouped again, so that few stubborn groups don't take a round for every leader.
+# The most members of a group that are all compared with each other.
 SMALL = 16
+# Texts that hold a shingle are counted in this many cells to put shingles in order.
+ORDER_BITS = 20
+# Weights are added up in floating point; this much is allowed for where a text is cut.
+ROUNDING = 1e-3
 # Word frequencies are counted in this many cells, so that every executor can hold them.
 CELLS = 1 << 16
 # How much the rarest shingle outweighs one that every text holds. Copies make their own
@@ -123,20 +125,68 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / total if total else 0.0
 
 
-def own_keys(bag: tuple[np.ndarray, np.ndarray], leader: tuple[np.ndarray, np.ndarray], leader_id: int, threshold: float) -> np.ndarray:
-    """Keys of shingles that a text holds more often than its leader, chosen alike for all texts of that leader.
+def shingle_order(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """In how many of ``texts`` a shingle of each hash cell stands."""
+    sent = texts.sparkSession.sparkContext.broadcast(weights)
 
-    A near copy lacks at most the share ``1 - threshold`` of the text. The more of the
-    text is its own, the more of that it shares with a near copy, and the fewer keys do.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << ORDER_BITS, np.int64)
+        for batch in batches:
+            for x in batch["text"]:
+                held[np.unique(weighted_shingles(x.as_buffer(), sent.value)[0] >> np.uint64(64 - ORDER_BITS))] += 1
+        for part, counts in enumerate(held.reshape(-1, CELLS)):
+            cell = np.flatnonzero(counts)
+            if len(cell):
+                yield pa.record_batch({"cell": pa.array(cell + part * CELLS), "n": pa.array(counts[cell])})
+
+    out = np.zeros(1 << ORDER_BITS, np.int64)
+    for cell, n in texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():  # a row a cell
+        out[cell] = n
+    return out
+
+
+def first_shingles(texts: DataFrame, weights: np.ndarray, order: np.ndarray, threshold: float) -> DataFrame:
+    """The first shingles of each text (``key``), from rare to frequent, with the weight ``before`` each.
+
+    Similar texts share at least ``threshold`` of either, so one shingle at least that has no
+    more than the rest before it.
     """
-    held = np.zeros(len(bag[0]), np.float32)
-    _, i, j = np.intersect1d(bag[0], leader[0], assume_unique=True, return_indices=True)
-    held[i] = leader[1][j]
-    own = bag[1] > held
-    lacking = (1 - threshold) * float(bag[1].sum()) / max(float((bag[1] - held)[own].sum()), 1e-9)
-    wanted = OWN_SHINGLES if lacking >= 1 else min(OWN_SHINGLES, math.ceil(math.log(MISSED) / math.log(max(lacking, MISSED))))
-    salt = mixed(np.array([leader_id], np.int64).view(np.uint64))
-    return np.sort(mixed(bag[0][own] + salt))[:wanted]
+    sent = texts.sparkSession.sparkContext.broadcast((weights, order))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_words, counts = sent.value
+        for batch in batches:
+            for doc_id, x, of_class in zip(*(batch[c] for c in ("doc_id", "text", "class_id")), strict=True):
+                shingles, weight = weighted_shingles(x.as_buffer(), of_words)
+                sort = np.lexsort((shingles, counts[(shingles >> np.uint64(64 - ORDER_BITS)).astype(np.int64)]))
+                before = np.cumsum(weight[sort], dtype=np.float64) - weight[sort]
+                size = float(weight.sum(dtype=np.float64))
+                n = int(np.searchsorted(before, (1 - threshold) * size + ROUNDING, "right"))
+                yield pa.record_batch({
+                    "doc_id": pa.repeat(doc_id, n), "class_id": pa.repeat(of_class, n), "size": pa.repeat(size, n),
+                    "key": pa.array(shingles[sort[:n]].view(np.int64)), "before": pa.array(before[:n]),
+                })
+
+    return texts.select("doc_id", "text", "class_id").mapInArrow(cut, "doc_id long, class_id long, size double, key long, before double")
+
+
+def prefix_pairs(keys: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``doc_id``, ``leader``) of different classes that share a first shingle.
+
+    What two texts must share grows with their weights, and with it what may stand before the
+    first shared shingle shrinks; for the lighter one that can be said without the other. A
+    class offers the text that has the least before a shingle; texts of one class are linked already.
+    """
+    shared = keys.groupBy("key").agg(F.min("class_id").alias("one"), F.max("class_id").alias("other")).where("one < other").select("key")
+    keys = saved(keys.join(shared, "key"))
+    part = threshold / (1 + threshold)
+    light = keys.where(F.col("before") <= (1 - 2 * part) * F.col("size") + ROUNDING)
+    first = F.min(F.struct(F.col("before") / F.col("size"), "doc_id", "size", "before"))
+    offered = light.groupBy("key", F.col("class_id").alias("leader_class")).agg(first.alias("lead"))
+    common = part * (F.col("size") + F.col("lead.size")) - ROUNDING
+    fits = (F.col("before") <= F.col("size") - common) & (F.col("lead.before") <= F.col("lead.size") - common)
+    pairs = keys.join(offered, (keys["key"] == offered["key"]) & (F.col("class_id") != F.col("leader_class")) & fits)
+    return pairs.select("doc_id", F.col("lead.doc_id").alias("leader")).distinct()
 
 
 def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -161,45 +211,38 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     )
 
 
-def candidate_pairs(members: DataFrame, small: int = SMALL) -> DataFrame:
-    """Pairs to compare in each group (``key``): ``doc_id``, a shorter ``leader`` and ``large``.
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs to compare in each group (``key``): ``doc_id``, a ``leader`` and ``large``.
 
-    Small groups give all their pairs, ``large`` ones each member with the shortest.
-    Groups whose members all matched the leader they had before are linked already.
+    Small groups give all their pairs, ``large`` ones each member with the most central, the
+    one that shares groups with the most texts: of many versions of one text, the least changed.
     """
-    groups = members.groupBy("key").agg(
-        F.min(F.struct("size", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n"), F.bool_and("matched").alias("linked")
-    ).where("n > 1 and not linked")
-    grouped = members.join(groups, "key")
-    led = grouped.where((F.col("n") > small) & (F.col("doc_id") != F.col("leader"))).select("doc_id", "leader", F.lit(True).alias("large"))
-    few = grouped.where(F.col("n") <= small).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")))["doc_id"].alias("ids"))
+    groups = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    grouped = saved(members.join(groups, "key"))
+    many = grouped.where(F.col("n") > SMALL)
+    many = many.join(many.groupBy("doc_id").agg(F.sum("n").alias("met")), "doc_id")
+    leaders = many.groupBy("key").agg(F.max(F.struct("met", -F.col("size"), "doc_id"))["doc_id"].alias("leader"))
+    led = many.join(leaders, "key").where("doc_id != leader").select("doc_id", "leader", F.lit(True).alias("large"))
+    few = grouped.where(F.col("n") <= SMALL).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")))["doc_id"].alias("ids"))
     longer = F.transform("ids", lambda x, i: F.transform(
-        F.slice("ids", i + 2, F.lit(small)), lambda y: F.struct(y.alias("doc_id"), x.alias("leader"), F.lit(False).alias("large"))
+        F.slice("ids", i + 2, F.lit(SMALL)), lambda y: F.struct(y.alias("doc_id"), x.alias("leader"), F.lit(False).alias("large"))
     ))
     return led.union(few.select(F.inline(F.flatten(longer)))).groupBy("doc_id", "leader").agg(F.bool_or("large").alias("large"))
 
 
 def compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """``pairs`` with ``matched``, whether their texts are at least ``threshold`` similar, the
-    weight of the first text and, for pairs of large groups, the keys to group it by next."""
+    """``pairs`` with ``matched``, whether their texts are at least ``threshold`` similar."""
     sent = pairs.sparkSession.sparkContext.broadcast(weights)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, lead = None, None
         for batch in batches:
-            sizes, matched, keys = [], [], []
-            for leader, large, a, b in zip(batch["leader"].to_pylist(), batch["large"].to_pylist(), batch["a"], batch["b"], strict=True):
+            matched = []
+            for leader, a, b in zip(batch["leader"].to_pylist(), batch["a"], batch["b"], strict=True):
                 if leader != last:  # pairs of a leader mostly follow one another
                     last, lead = leader, weighted_shingles(b.as_buffer(), sent.value)
-                bag = weighted_shingles(a.as_buffer(), sent.value)
-                sizes.append(float(bag[1].sum(dtype=np.float64)))
-                matched.append(similarity(bag, lead) >= threshold)
-                keys.append(own_keys(bag, lead, leader, threshold).astype(np.int64) if large else [])
-            yield pa.record_batch(
-                [batch["doc_id"], batch["leader"], batch["large"], pa.array(sizes, pa.float64()), pa.array(matched, pa.bool_()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "leader", "large", "size", "matched", "keys"],
-            )
+                matched.append(similarity(weighted_shingles(a.as_buffer(), sent.value), lead) >= threshold)
+            yield pa.record_batch([batch["doc_id"], batch["leader"], batch["large"], pa.array(matched, pa.bool_())], ["doc_id", "leader", "large", "matched"])
 
     member = texts.select("doc_id", F.col("text").alias("a"))
     lead = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("b"))
@@ -208,27 +251,32 @@ def compared(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold:
         member.join(sized(pairs, "doc_id", "leader"), "doc_id")
         .join(lead.join(sized(leaders, "leader"), "leader"), "leader")
         .select("doc_id", "leader", "large", "a", "b")
-        .mapInArrow(compare, "doc_id long, leader long, large boolean, size double, matched boolean, keys array<long>")
+        .mapInArrow(compare, "doc_id long, leader long, large boolean, matched boolean")
     )
 
 
 def find_links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """Links (``doc_id``, ``leader``) between similar texts; ``signed`` has each text once."""
     rows = signed.select("doc_id", "size", F.posexplode("bands").alias("band", "key"))
-    pairs = saved(candidate_pairs(rows.select("doc_id", "size", F.lit(False).alias("matched"), F.xxhash64("band", "key").alias("key"))))
+    pairs = saved(candidate_pairs(rows.select("doc_id", "size", F.xxhash64("band", "key").alias("key"))))
     wanted = pairs.select("doc_id").union(pairs.select("leader")).distinct()
     whole = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
     texts = saved(docs.select("doc_id", whole).join(wanted, "doc_id").dropDuplicates(["doc_id"]))
     judged = saved(compared(pairs, texts, weights, threshold))
-    small = SMALL
-    while True:
-        small *= 2
-        again = candidate_pairs(judged.select("doc_id", "size", "matched", F.explode("keys").alias("key")), small).alias("new")
-        known = (F.col("new.doc_id") == F.col("old.doc_id")) & (F.col("new.leader") == F.col("old.leader"))
-        pairs = saved(again.join(judged.alias("old"), known & (F.col("old.large") | ~F.col("new.large")), "left_anti"))
-        if pairs.isEmpty():
-            return judged.where("matched").select("doc_id", "leader")
-        judged = judged.union(saved(compared(pairs, texts, weights, threshold)))
+    links = judged.where("matched").select("doc_id", "leader")
+
+    mixed_groups = judged.where("large and not matched").select("leader").distinct()
+    again = judged.where("large").join(mixed_groups, "leader")
+    again = saved(again.select("doc_id").union(again.select("leader")).distinct())
+    if again.isEmpty():
+        return links
+    classes = components(links).withColumnRenamed("id", "doc_id")
+    again = saved(again.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    members = texts.join(again, "doc_id")
+    voters = again.groupBy("class_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")  # copies count once
+    keys = first_shingles(members, weights, shingle_order(texts.join(voters, "doc_id"), weights), threshold)
+    pairs = saved(prefix_pairs(saved(keys), threshold).withColumn("large", F.lit(False)))
+    return links.union(compared(pairs, texts, weights, threshold).where("matched").select("doc_id", "leader"))
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
