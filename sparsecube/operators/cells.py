@@ -87,26 +87,8 @@ def consolidate_slices(obs_cells: DataFrame) -> DataFrame:
     )
 
 
-def upsert_late_slices(obs_cells: DataFrame, slice_log: DataFrame) -> DataFrame:
-    """Merge late and re-landed slices into the cell table.
-
-    The base is the lines of logged slices; the updates are lines of slices
-    without a log row and re-landed lines. Per line key the latest landing
-    wins, so applying the merge again changes nothing.
-    """
+def late_lines(obs_cells: DataFrame, slice_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed lines of slices that the landing log knows, and of those that it doesn't: they landed late."""
     logged = slice_log.select("code", "slice_id").distinct()
-    flagged = obs_cells.join(
-        logged.withColumn("_logged", F.lit(True)), ["code", "slice_id"], "left"
-    ).withColumn("unlogged", F.col("_logged").isNull())
-    merged = latest_lines(flagged)
-    return merged.select(
-        "code", "slice_id", "line_no", L.parse_value(F.col("value_text")).alias("value"), "landed_at", "unlogged"
-    )
-
-
-def merge_cells(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into ``current`` (both cell tables with the line key
-    and ``landed_at``): the latest landing of each line wins and rows never
-    disappear otherwise. Merging the same updates twice is a no-op."""
-    cols = current.columns
-    return latest_lines(current.unionByName(updates.select(*cols)))
+    lines = consolidate_slices(obs_cells)
+    return (lines.join(logged, ["code", "slice_id"], how) for how in ("left_semi", "left_anti"))

@@ -298,30 +298,35 @@ def validate_catalog(responses: DataFrame, obs_cells: DataFrame, docs: DataFrame
     )
 
 
-def record_validation(registry: DataFrame, verdicts: DataFrame, validated_at, version: str) -> DataFrame:
-    """Merge verdicts into registry records with their time and version."""
-    v = verdicts.select(
-        "code", F.col("verdict").alias("_v"), F.col("slice_cells").alias("_sc"),
-    )
-    j = registry.join(v, "code", "left")
-    hit = F.col("_v").isNotNull()
-    return j.select(
-        *[c for c in registry.columns if c not in ("validation", "validated_at", "validated_version", "slice_cells")],
-        F.when(hit, F.col("_v")).otherwise(F.col("validation")).alias("validation"),
-        F.when(hit, F.lit(validated_at).cast("timestamp")).otherwise(F.col("validated_at")).alias("validated_at"),
-        F.when(hit, F.lit(version)).otherwise(F.col("validated_version")).alias("validated_version"),
-        F.when(hit, F.col("_sc")).otherwise(F.col("slice_cells")).alias("slice_cells"),
-    )
+def record_validation(registry: DataFrame, verdicts: DataFrame, version: str) -> DataFrame:
+    """Registry records with their new verdicts, the time of these and the version that gave them."""
+    new = verdicts.select("code", F.struct("verdict", "slice_cells", "judged_at").alias("new"))
+    hit = F.col("new").isNotNull()
+    columns = {"validation": F.col("new.verdict"), "validated_at": F.col("new.judged_at"), "validated_version": F.lit(version), "slice_cells": F.col("new.slice_cells")}
+    joined = registry.join(new, "code", "left")
+    return joined.select(*(F.when(hit, columns[c]).otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in registry.columns))
+
 
+def refresh_plan(indicator_list: DataFrame, docs: DataFrame, registry: DataFrame, pending: DataFrame) -> DataFrame:
+    """Which indicators must land again, and why: one row for each listed or saved code.
 
-def validation_work_list(responses: DataFrame, registry: DataFrame, version: str, resume: bool = True) -> DataFrame:
-    """Probed codes still to validate: with ``resume``, codes already validated
-    at ``version`` are skipped."""
-    codes = responses.select("code").distinct()
-    if not resume:
-        return codes
-    done = registry.where(F.col("validated_version") == version).select("code")
-    return codes.join(done, "code", "left_anti")
+    First match: ``gone`` from the list, ``no_metadata``, ``new``, ``failed`` when saved,
+    ``updated`` since, ``incomplete`` (``pending`` names slices of it), ``current``.
+    """
+    listed = indicator_list.select("code", F.lit(True).alias("listed")).distinct()
+    saved = registry.select("code", F.col("last_updated").alias("saved_updated"), F.col("status").alias("saved_status"), F.lit(True).alias("saved"))
+    current = docs.select("code", F.col("doc.ultimaActualizare").alias("last_updated"), F.lit(True).alias("described"))
+    slices = pending.groupBy("code").agg(F.count("*").alias("pending"))
+    rows = listed.join(saved, "code", "full").join(current, "code", "left").join(slices, "code", "left")
+    n = F.coalesce("pending", F.lit(0))
+    reason = (
+        F.when(F.col("listed").isNull(), "gone").when(F.col("described").isNull(), "no_metadata").when(F.col("saved").isNull(), "new")
+        .when(~F.col("saved_status").eqNullSafe("ok"), "failed").when(~F.col("last_updated").eqNullSafe(F.col("saved_updated")), "updated")
+        .when(n > 0, "incomplete").otherwise("current")
+    )
+    return rows.select(
+        "code", reason.alias("reason"), reason.isin("new", "failed", "updated", "incomplete").alias("land"), "last_updated", "saved_updated", n.alias("pending")
+    )
 
 
 def audit_standardization(obs_cells: DataFrame, classified: DataFrame, gazetteer: DataFrame,

@@ -311,3 +311,62 @@ def resolve_dimensions(classified: DataFrame, keys: DataFrame) -> DataFrame:
     )
     out = strict.join(lenient, ["code", "key"], "left")
     return out.select("code", "key", strict_dim.alias("strict_dim"), strict_err.alias("strict_error"), "lenient_dim")
+
+
+# ---------------------------------------------------------------- dimensions by meaning
+
+LOOKUP_WORDS = ("teritoriu", "national", "macroregiune", "regiune", "judet", "localitate", "timp", "caen", "um")
+
+
+def locate_dimensions(classified: DataFrame, gazetteer: DataFrame, words: tuple[str, ...] = LOOKUP_WORDS, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """The dimension of each indicator that each of ``words`` stands for.
+
+    First match: the territory, with a locality dimension before others; a territorial dimension
+    with options of that level; a dimension of that role; one whose label is the word, in any
+    case; one whose label holds it. The lowest position wins. Words without a match give no row.
+    """
+    from sparsecube.operators.dimensions import dimension_levels, territorial_options
+
+    levels = dimension_levels(territorial_options(classified, gazetteer, vocab), vocab).select("code", "dim_index", "levels")
+    dims = classified.join(levels, ["code", "dim_index"], "left").select("*", F.explode(F.array(*map(F.lit, words))).alias("word"))
+    word, label = F.col("word"), L.strip(F.coalesce(F.col("label"), F.lit("")))
+    rank = (
+        F.when((word == "teritoriu") & F.col("is_locality"), 1)
+        .when((word == "teritoriu") & F.col("is_territorial"), 2)
+        .when(F.col("is_territorial") & F.coalesce(F.array_contains("levels", word), F.lit(False)), 3)
+        .when(F.col("role") == word, 4)
+        .when(F.lower(label) == F.lower(word), 5)
+        .when(F.contains(F.lower(label), F.lower(word)), 6)
+    )
+    best = dims.withColumn("rank", rank).where("rank is not null").groupBy("code", "word").agg(
+        F.min(F.struct("rank", "dim_index", label.alias("label"))).alias("found")
+    )
+    return best.select("code", "word", "found.dim_index", "found.label")
+
+
+def selection_preview(depths: DataFrame, classified: DataFrame) -> DataFrame:
+    """What a selection by keywords keeps of every dimension, and how many cells it asks for.
+
+    Of an indicator's classifications (neither territory, time nor unit), the longest with more
+    than one depth takes ``parents``: the options above its deepest, and totals. The others take
+    their ``total`` if they have one. All other dimensions stay whole. ``depths`` comes from
+    ``hierarchy.option_depths``.
+    """
+    from sparsecube.operators.hierarchy import kind_flags
+
+    counts = kind_flags(depths).groupBy("code", "dim_index").agg(
+        F.max("n_depths").alias("n_depths"), F.count_if("is_group").alias("n_groups"), F.count_if("is_total").alias("n_totals")
+    )
+    dims = classified.select("code", "dim_index", "role", F.col("n_options").cast("long").alias("n_options")).join(counts, ["code", "dim_index"], "left")
+    chosen = F.col("role").isin("alt", "caen")
+    deep = F.when(chosen & (F.col("n_depths") > 1), F.struct("n_options", -F.col("dim_index")))
+    longest = dims.groupBy("code").agg((-F.max(deep)["col2"]).alias("parents_dim"))
+    keyword = F.when(F.col("dim_index") == F.col("parents_dim"), "parents").when(chosen & (F.col("n_totals") > 0), "total")
+    kept = F.when(F.col("keyword") == "parents", F.col("n_groups")).when(F.col("keyword") == "total", F.col("n_totals")).otherwise(F.col("n_options"))
+    out = dims.join(longest, "code").withColumn("keyword", keyword).withColumn("kept", kept)
+
+    def product(column: str):
+        return F.aggregate(F.collect_list(column), F.lit(1).cast("long"), lambda a, n: a * n)
+
+    cells = out.groupBy("code").agg(product("kept").alias("cells"), product("n_options").alias("cells_whole"))
+    return out.join(cells, "code").select("code", "dim_index", "keyword", "kept", "n_options", "cells", "cells_whole")

@@ -341,3 +341,13 @@ def catalog_facets(spark: SparkSession, root: str) -> DataFrame:
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts and codes per saved validation verdict."""
     return G.validation_report(table(spark, root, "registry_prev"))
+
+
+def locate_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension of every indicator that a territory, level or role stands for."""
+    return S.locate_dimensions(classified(spark, root), gazetteer(spark, root))
+
+
+def selection_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What a selection of parents and totals keeps of every indicator, and its cells."""
+    return S.selection_preview(H.option_depths(documents(spark, root)), classified(spark, root))

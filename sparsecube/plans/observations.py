@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from sparsecube.functions import labels as L
 from sparsecube.operators import cells as CE
 from sparsecube.operators import cube as K
+from sparsecube.operators import figures as FI
 from sparsecube.operators import quality as Q
 from sparsecube.operators import reshape as R
 from sparsecube.operators import select as S
 from sparsecube.plans.inputs import LARGEST_LOCALITY_CUBE, cells, classified, documents, gazetteer, table
 from sparsecube.sinks import tables as T
-from sparsecube.sinks.storage import fresh_dir
+from sparsecube.sinks.merged import merge_cells
+from sparsecube.sinks.storage import committed_versions, fresh_dir, read_current, write_version
+from sparsecube.sources.tables import bounded_broadcast
 
 
 # ---------------------------------------------------------------- landing
@@ -47,9 +50,19 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     return CE.quarantine_report(cells(spark, root), documents(spark, root))
 
 
-def upsert_late_slices(spark: SparkSession, root: str) -> DataFrame:
-    """Late and re-landed slices merged into the cell table."""
-    return CE.upsert_late_slices(cells(spark, root), table(spark, root, "slice_log"))
+def upsert_late_slices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the slices that landed late into the cell table of the logged ones.
+
+    The table lies under ``out`` (else a fresh folder). Merging again changes nothing, and a
+    stopped merge leaves the table as it was. ``unlogged`` marks lines of slices without a log row.
+    """
+    base, log = out or fresh_dir(spark, "cells"), table(spark, root, "slice_log")
+    for lines in CE.late_lines(cells(spark, root), log):
+        merged = merge_cells(lines, base)
+    logged = log.select("code", "slice_id").distinct().withColumn("logged", F.lit(True))
+    return merged.join(bounded_broadcast(logged), ["code", "slice_id"], "left").select(
+        "code", "slice_id", "line_no", "value", "landed_at", F.col("logged").isNull().alias("unlogged")
+    )
 
 
 def read_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +102,12 @@ def pending_slices(spark: SparkSession, root: str) -> DataFrame:
     return Q.pending_slices(table(spark, root, "slice_log"), cells(spark, root))
 
 
+def refresh_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which indicators the next run must land again, and why."""
+    pending = Q.pending_slices(table(spark, root, "slice_log"), cells(spark, root))
+    return Q.refresh_plan(table(spark, root, "indicator_list"), documents(spark, root), table(spark, root, "registry_prev"), pending)
+
+
 # ---------------------------------------------------------------- content checks
 
 def check_locality_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -106,10 +125,61 @@ def reconcile_cells(spark: SparkSession, root: str) -> DataFrame:
     return Q.reconcile_cells(table(spark, root, "responses"), cells(spark, root))
 
 
-def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """A verdict for every probed indicator."""
-    return Q.validate_catalog(
-        table(spark, root, "responses"), cells(spark, root), documents(spark, root), classified(spark, root)
+# What validation checks changes with this version, and records validated before are due again.
+VALIDATION_VERSION = "0.30.0"
+
+
+def _judged(spark: SparkSession, root: str, responses: DataFrame, codes: DataFrame, base: str, parts: int) -> DataFrame:
+    """Verdicts on ``codes`` by their ``responses``, saved under ``base`` part by part.
+
+    A run that finds a part saved doesn't judge it again, so a stopped run goes on where it was.
+    """
+    saved = None
+    for part in range(parts):
+        path = f"{base}/part-{part}-of-{parts}"
+        if read_current(spark, path) is None:
+            due = bounded_broadcast(codes.where(F.pmod(F.xxhash64("code"), F.lit(parts)) == part).select("code").distinct())
+            inputs = (responses, cells(spark, root), documents(spark, root), classified(spark, root))
+            verdicts = Q.validate_catalog(*(rows.join(due, "code", "left_semi") for rows in inputs))
+            write_version(verdicts.withColumn("judged_at", F.current_timestamp()), path)
+        verdicts = read_current(spark, path)
+        saved = verdicts if saved is None else saved.unionByName(verdicts)
+    return saved
+
+
+def validate_catalog(spark: SparkSession, root: str, base: str | None = None, parts: int = 1) -> DataFrame:
+    """A verdict for every probed indicator, saved under ``base`` with the registry that has it."""
+    base, responses = base or fresh_dir(spark, "validation"), table(spark, root, "responses")
+    verdicts = _judged(spark, root, responses, responses, f"{base}/verdicts", parts)
+    write_version(Q.record_validation(table(spark, root, "registry_prev"), verdicts, VALIDATION_VERSION), f"{base}/registry")
+    return verdicts.select("code", "verdict", "reason", "slice_cells")
+
+
+def validate_registry(spark: SparkSession, root: str, base: str | None = None, codes: list[str] | None = None, parts: int = 1) -> DataFrame:
+    """Validate the registry's records that are due, and return all of them with their verdicts.
+
+    Due are records with status ok that aren't validated ok at this version; those with a
+    response are judged, only ``codes`` if given. The registry is read from ``base`` if a run
+    saved one there, and saved there again. A stopped run goes on with the parts not judged yet.
+    """
+    base, responses = base or fresh_dir(spark, "validation"), table(spark, root, "recheck_responses")
+    registry = read_current(spark, f"{base}/registry")
+    registry = table(spark, root, "registry_prev") if registry is None else registry
+    if codes is not None:
+        known = {code for code, in registry.where(F.col("code").isin(codes)).select("code").collect()}
+        if unknown := sorted(set(codes) - known):
+            raise ValueError(f"the registry has no record of {', '.join(unknown)}")
+        responses = responses.where(F.col("code").isin(codes))
+    passed = F.col("validation").eqNullSafe("ok") & F.col("validated_version").eqNullSafe(VALIDATION_VERSION)
+    due = registry.select("*", (F.col("status").eqNullSafe("ok") & ~passed).alias("todo"))
+    work = due.where("todo").join(responses.select("code").distinct(), "code", "left_semi")
+    run = len(committed_versions(spark, f"{base}/registry"))
+    verdicts = _judged(spark, root, responses, work, f"{base}/run-{run}", parts)
+    write_version(Q.record_validation(registry, verdicts, VALIDATION_VERSION), f"{base}/registry")
+    judged = verdicts.select("code", "reason", F.lit(True).alias("judged"))
+    return read_current(spark, f"{base}/registry").join(due.select("code", "todo"), "code").join(judged, "code", "left").select(
+        "code", "todo", F.coalesce("judged", F.lit(False)).alias("judged"), "validation", "reason", "validated_version", "validated_at",
+        F.col("slice_cells").cast("long").alias("slice_cells"),
     )
 
 
@@ -269,3 +339,37 @@ def check_selection(spark: SparkSession, root: str) -> DataFrame:
         .where(L.is_total(F.col("o.label"))).count()
     )
     return K.check_selection(out, dims, {inner.index: n_totals})
+
+
+# ---------------------------------------------------------------- all figures at once
+
+def tidy_catalogue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every indicator's observations in one tidy table, written under ``out`` (else a fresh folder).
+
+    The table is partitioned by code, so one indicator can be read alone. Lines that fit no
+    metadata are set aside in the same write, under ``fits=false``.
+    """
+    path = out or fresh_dir(spark, "tidy")
+    tidy = FI.tidy_catalogue(cells(spark, root), classified(spark, root), gazetteer(spark, root))
+    written = T.write_table(tidy, path, partition_by=["fits", "code"])
+    return written.where("fits").select("code", "slice_id", "line_no", "labels", "place", "siruta", "level", "year", "value")
+
+
+def locality_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Every locality figure per 1,000 inhabitants, by the dense population series."""
+    return FI.locality_rates(cells(spark, root), table(spark, root, "series_cells"), classified(spark, root), LARGEST_LOCALITY_CUBE)
+
+
+def yearly_change(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure beside that of the same period a year before."""
+    return FI.yearly_change(cells(spark, root), classified(spark, root))
+
+
+def revision_log(spark: SparkSession, root: str) -> DataFrame:
+    """Figures that changed between landings, in the cells and in the dense series."""
+    return FI.revision_log({name: table(spark, root, name) for name in ("obs_cells", "series_cells")})
+
+
+def check_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored total beside the sum of its details."""
+    return FI.check_totals(cells(spark, root), documents(spark, root), classified(spark, root))

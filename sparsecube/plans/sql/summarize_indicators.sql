@@ -14,19 +14,12 @@ WITH docs AS (
 dims AS (
   SELECT code, d.details AS det, CAST(i AS INTEGER) AS dim_index, d.dimensionsMap[i + 1] AS dim
   FROM (SELECT code, d, unnest(range(len(coalesce(d.dimensionsMap, [])))) AS i FROM docs)
-),
-opts AS (
-  SELECT code, dim_index, det, dim.dimCode AS dim_code, dim.label AS dim_label, CAST(j AS INTEGER) AS option_pos,
-         dim.options[j + 1] AS o
-  FROM (SELECT *, unnest(range(len(coalesce(dim.options, [])))) AS j FROM dims)
 )
 , units AS (
-  SELECT code, string_agg(u, '; ' ORDER BY first_pos) AS units FROM (
-    SELECT code, u, min(dim_index * 1000000 + option_pos) AS first_pos FROM (
-      SELECT code, dim_index, option_pos,
-             regexp_replace(CASE WHEN contains(coalesce(o.label, ''), ':') THEN substr(o.label, strpos(o.label, ':') + 1) ELSE coalesce(o.label, '') END, '^\s+|\s+$', '', 'g') AS u
-      FROM opts WHERE lower(regexp_replace(coalesce(dim_label, ''), '^\s+|\s+$', '', 'g')) LIKE 'um%'
-    ) GROUP BY code, u
+  SELECT code, string_agg(u, '; ' ORDER BY first_dim) AS units FROM (
+    SELECT code, regexp_replace(substr(label, strpos(label, ':') + 1), '^\s+|\s+$', '', 'g') AS u, min(dim_index) AS first_dim
+    FROM (SELECT code, dim_index, regexp_replace(coalesce(dim.label, ''), '^\s+|\s+$', '', 'g') AS label FROM dims)
+    WHERE lower(label) LIKE 'um:%' GROUP BY ALL
   ) GROUP BY code
 ),
 notes AS (

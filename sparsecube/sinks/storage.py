@@ -42,6 +42,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there, so what it took is done once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparsecube.operators.registry import REGISTRY_VERSION
-from sparsecube.sinks.storage import exists, read_current, write_version
+from sparsecube.sinks.storage import exists, read_current, saved, write_version
 from sparsecube.sources.tables import bounded_broadcast
 
 BOM = "﻿"
@@ -229,5 +229,45 @@ def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_upda
     return manifest
 
 
-__all__ = ["SLICE_BLOCK", "slice_block", "write_table", "export_csv", "publish_table", "save_registry", "load_registry", "publish_catalog", "write_cells",
+def save_slices(slices: DataFrame, lines: DataFrame, docs: DataFrame, base: str) -> DataFrame:
+    """Save every slice of every indicator under ``base`` and return the manifest of all.
+
+    ``slices`` and ``lines`` come from ``operators.slices.sliced_lines``. A slice's identity
+    holds its place in the cut and the date of the metadata. Slices that the manifest has as
+    ``ok`` with that identity are skipped. One with a line of a wrong label count is recorded as
+    an ``error`` and left out; the others go on. The manifest follows the data, so slices of a
+    stopped run are written again.
+    """
+    spark, manifest = slices.sparkSession, f"{base}/manifest"
+    shape = docs.select("code", F.size("doc.dimensionsMap").alias("n_dims"), F.col("doc.ultimaActualizare").alias("last_updated"))
+    cut = F.concat_ws(":", F.coalesce("split_dim", F.lit(-1)), "first_pos", F.coalesce("n_options", F.lit(-1)))
+    slices = slices.join(bounded_broadcast(shape), "code").withColumn("selection_hash", selection_hash(F.col("code"), cut, F.col("last_updated")))
+    slices = saved(slices)
+    wanted, done = slices.select("selection_hash"), read_manifest(spark, manifest)
+    if done is not None:
+        slices = slices.join(done.where("status = 'ok'").select("selection_hash"), "selection_hash", "left_anti")
+    due = bounded_broadcast(slices.select("code", "first_pos", "selection_hash", "n_dims"))
+    lines = lines.join(due, ["code", "first_pos"])
+    wrong = F.size("labels") != F.col("n_dims")
+    counts = lines.groupBy("selection_hash").agg(F.count("*").alias("n_rows"), F.count_if(wrong).alias("n_wrong"))
+    entries = slices.join(counts, "selection_hash", "left").select(
+        "selection_hash", "code", "split_dim", "first_pos", "n_options", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.when(F.col("n_wrong") > 0, "error").otherwise("ok").alias("status"), F.current_timestamp().alias("logged_at"),
+    )
+    entries = saved(entries)
+    good = bounded_broadcast(entries.where("status = 'ok'").select("selection_hash"))
+    data = lines.join(good, "selection_hash", "left_semi").drop("n_dims").repartition("code", "first_pos")
+    data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("code", "first_pos", "selection_hash").parquet(f"{base}/lines")
+    entries.write.mode("append").parquet(manifest)
+    latest = Window.partitionBy("selection_hash").orderBy(F.col("logged_at").desc())
+    recorded = read_manifest(spark, manifest).join(wanted, "selection_hash", "left_semi")
+    return recorded.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn")
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The manifest at ``path``, or ``None`` before the first slice."""
+    return spark.read.parquet(path) if exists(spark, f"{path}/_SUCCESS") else None
+
+
+__all__ = ["save_slices", "SLICE_BLOCK", "slice_block", "write_table", "export_csv", "publish_table", "save_registry", "load_registry", "publish_catalog", "write_cells",
            "write_slices", "selection_hash"]

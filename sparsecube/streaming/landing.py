@@ -1,28 +1,21 @@
 """Landing observation lines continuously, as slices arrive.
 
 Landed files are read as a Structured Streaming source. Each micro-batch is
-merged into the cell table as an upsert: for every line key the latest
-landing wins, and rows are never removed otherwise. The merge rewrites only
-the ``(code, slice_block)`` partitions the batch touches (dynamic partition
-overwrite), and the merged rows are checkpointed to the shared checkpoint
-folder first, so the write never reads the files it replaces. The stream's own checkpoint
-records which files each batch consumed; a restarted stream replays at most
-the unfinished batch, and replaying it merges to the same rows.
+merged into the cell table: for every line key the latest landing wins, and
+rows are never removed otherwise. A merge is committed as a whole or not at
+all. The stream's own checkpoint records which files each batch consumed; a
+restarted stream replays at most the unfinished batch, and replaying it merges
+to the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparsecube.functions import labels as L
-from sparsecube.operators.cells import latest_lines
-from sparsecube.sinks.storage import checkpoint_root, exists
-from sparsecube.sinks.tables import slice_block
-from sparsecube.sources.tables import bounded_broadcast
-
-CELL_COLUMNS = ("code", "slice_id", "line_no", "labels", "value", "landed_at")
+from sparsecube.operators.cells import consolidate_slices
+from sparsecube.sinks.merged import merge_cells, read_cells
+from sparsecube.sinks.storage import checkpoint_root
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("code", T.StringType()),
@@ -34,32 +27,6 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 
-def _typed(batch: DataFrame) -> DataFrame:
-    return batch.select(
-        "code", "slice_id", "line_no", "labels", L.parse_value(F.col("value_text")).alias("value"), "landed_at"
-    )
-
-
-def upsert_batch(batch: DataFrame, table_path: str) -> None:
-    """Merge one batch of landed lines into the cell table at ``table_path``.
-
-    Only the ``(code, slice_block)`` partitions the batch touches are read,
-    merged and rewritten, so the work of a batch follows its own size.
-    """
-    spark = batch.sparkSession
-    incoming = _typed(batch).withColumn("slice_block", slice_block("slice_id"))
-    if exists(spark, table_path):
-        touched = incoming.select("code", "slice_block").distinct()
-        current = spark.read.parquet(table_path).join(bounded_broadcast(touched), ["code", "slice_block"], "left_semi")
-        both = current.select(*CELL_COLUMNS, "slice_block").unionByName(incoming)
-    else:
-        both = incoming
-    # materialise in the shared checkpoint folder: the write below must not read what it replaces
-    merged = latest_lines(both).checkpoint(eager=True)
-    (merged.repartition("code", "slice_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("code", "slice_block").parquet(table_path))
-
-
 def stream_land_cells(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
                       file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
     """Run the landing stream over every landed file under the folder
@@ -73,7 +40,7 @@ def stream_land_cells(spark: SparkSession, source_dir: str, table_path: str, che
     )
     checkpoint_root(spark)
     query = (
-        stream.writeStream.foreachBatch(lambda df, _epoch: upsert_batch(df, table_path))
+        stream.writeStream.foreachBatch(lambda batch, _epoch: merge_cells(consolidate_slices(batch), table_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -81,4 +48,4 @@ def stream_land_cells(spark: SparkSession, source_dir: str, table_path: str, che
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return spark.read.parquet(table_path).select(*CELL_COLUMNS)
+    return read_cells(spark, table_path, consolidate_slices(spark.createDataFrame([], LANDED_SCHEMA)).schema)

@@ -16,7 +16,7 @@ import duckdb
 
 TABLES = (
     "county_gazetteer", "domain_nodes", "indicator_list", "indicator_meta",
-    "obs_cells", "slice_log", "responses", "registry_prev",
+    "obs_cells", "slice_log", "responses", "registry_prev", "series_cells", "recheck_responses",
 )
 
 
