@@ -42,27 +42,33 @@ def sized(df: DataFrame, *keys: str) -> DataFrame:
     return F.broadcast(df) if (n_bytes or 0) <= BROADCAST_BYTES else df
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, with the columns of ``docs``.
+# Documents without an id are given one below this while they are judged.
+NO_ID = -(1 << 62)
 
-    A document that ``docs`` repeats (same id, same text) is returned once. Only
-    ids that occur more than once are looked at for that, so other rows aren't
-    grouped.
+
+def keep_documents(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in what ``judge`` makes of them, with the columns of ``docs``.
+
+    A document without an id is judged by its text, under an id of its own, and still has none
+    afterwards. A document that ``docs`` repeats (same id, same text) is returned once. Only
+    ids that occur more than once are looked at for that, so other rows aren't grouped.
     """
-    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = row.join(ids, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    own = NO_ID - F.pmod(F.xxhash64("text"), F.lit(1 << 61))
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", own))
+    row = named.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    ids = judge(named).select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = row.join(ids, F.col("row.doc_id") == F.col("kept_id"), "left_semi")
     repeated = saved(
-        docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("again_id"))
-    )
-    if repeated.isEmpty():
-        return rows.select("row.*")
-    twice = F.col("row.doc_id").eqNullSafe(F.col("again_id"))
-    small = sized(repeated, "again_id")
-    first = (
-        rows.join(small, twice, "left_semi")
-        .groupBy(F.col("row.doc_id"), F.sha2(F.col("row.text"), 256))
-        .agg(F.first("row").alias("row"))
-        .select("row")
+        named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("again_id"))
     )
-    return rows.join(small, twice, "left_anti").unionAll(first).select("row.*")
+    if not repeated.isEmpty():
+        twice = F.col("row.doc_id") == F.col("again_id")
+        small = sized(repeated, "again_id")
+        first = (
+            rows.join(small, twice, "left_semi")
+            .groupBy(F.col("row.doc_id"), F.sha2(F.col("row.text"), 256))
+            .agg(F.first("row").alias("row"))
+            .select("row")
+        )
+        rows = rows.join(small, twice, "left_anti").unionAll(first)
+    return rows.select("row.*").withColumn("doc_id", F.when(F.col("doc_id") > NO_ID, F.col("doc_id")))

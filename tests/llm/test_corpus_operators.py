@@ -259,5 +259,11 @@ def test_operators_on_an_empty_table(spark, docs):
 
 
 def test_a_repeated_document_is_kept_once(docs):
-    kept = keep_documents(docs, docs.where("doc_id in (6, 7)").select("doc_id"))
+    kept = keep_documents(docs, lambda named: named.where("doc_id in (6, 7)"))
     assert sorted(r.doc_id for r in kept.collect()) == [6, 7]
+
+
+def test_documents_without_an_id_are_judged_one_by_one(spark):
+    rows = spark.createDataFrame([(None, "good"), (None, "bad"), (3, "good"), (4, None)], "doc_id long, text string")
+    kept = keep_documents(rows, lambda named: named.where("text = 'good'"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(3, "good"), (None, "good")]
