@@ -17,22 +17,22 @@ from sparsecube.sinks.storage import fresh_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules and come from a host that mostly does."""
-    return keep_documents(docs, host_rules.judge_documents(docs).where("kept"))
+    return keep_documents(docs, lambda named: host_rules.judge_documents(named).where("kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return keep_documents(docs, exact_dedup.group_copies(docs).where("kept"))
+    return keep_documents(docs, lambda named: exact_dedup.group_copies(named).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies."""
-    return keep_documents(docs, near_dedup.group_near_copies(docs).where("kept"))
+    return keep_documents(docs, lambda named: near_dedup.group_near_copies(named).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a sample with the target weights uses, each once however often it is used."""
-    return keep_documents(docs, mixing.mix(docs).where("selected"))
+    return keep_documents(docs, lambda named: mixing.mix(named).where("selected"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
