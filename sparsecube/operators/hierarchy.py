@@ -170,10 +170,16 @@ def profile_dimensions(depths: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
-def list_options(docs: DataFrame, limit: int = 10, vocab: Vocabulary = DEFAULT) -> DataFrame:
+def list_options(docs: DataFrame, limit: int = 10, vocab: Vocabulary = DEFAULT, kind: str | None = None) -> DataFrame:
     """Each dimension's first ``limit`` options in published order, labels
-    untrimmed, with their total flag. The options array is cut before it is
-    exploded, so a huge dimension costs no more than a small one."""
+    untrimmed, with their total flag; only those of a ``kind`` (``groups``,
+    ``leaves`` or ``total``) if given. Without a kind the options array is cut
+    before it is exploded, so a huge dimension costs no more than a small one."""
+    if kind is not None:
+        chosen = select_kind(option_depths(docs), kind)
+        order = Window.partitionBy("code", "dim_index").orderBy("option_pos")
+        chosen = chosen.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= limit)
+        return chosen.select("code", "dim_index", "option_pos", "label", L.is_total(F.col("label"), vocab).alias("is_total"))
     dims = dimension_rows(docs).withColumn("options", F.slice(F.col("options"), 1, limit))
     opts = option_rows(dims)
     return opts.select("code", "dim_index", "option_pos", "label", L.is_total(F.col("label"), vocab).alias("is_total"))

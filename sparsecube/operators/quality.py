@@ -75,13 +75,15 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     return responses.select(
         "code", "slice_id", "fetched_at",
         verdict.alias("verdict"), cause.alias("cause"), n_lines.cast("int").alias("n_lines"),
-        F.when(verdict == "good", rows).alias("lines"),
+        F.when(verdict == "good", rows).alias("lines"), "body",
     )
 
 
 def triage_responses(responses: DataFrame) -> DataFrame:
-    """A verdict and cause for every landed response body."""
-    return parsed_responses(responses).select("code", "slice_id", "fetched_at", "verdict", "cause", "n_lines")
+    """A verdict and cause for every landed response ``body``; ``usable`` is false for bodies to set aside."""
+    return parsed_responses(responses).select(
+        "code", "slice_id", "fetched_at", "verdict", "cause", "n_lines", "body", (F.col("verdict") == "good").alias("usable")
+    )
 
 
 def read_observations(responses: DataFrame) -> DataFrame:

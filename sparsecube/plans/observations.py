@@ -70,9 +70,14 @@ def read_observations(spark: SparkSession, root: str) -> DataFrame:
     return Q.read_observations(table(spark, root, "responses"))
 
 
-def triage_responses(spark: SparkSession, root: str) -> DataFrame:
-    """A verdict and cause for every probe response body."""
-    return Q.triage_responses(table(spark, root, "responses"))
+def triage_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A verdict and cause for every probe response body.
+
+    The bodies are written with them under ``out`` (else a fresh folder), those set aside under ``usable=false``.
+    """
+    judged = Q.triage_responses(table(spark, root, "responses"))
+    written = T.write_table(judged, out or fresh_dir(spark, "responses"), partition_by=["usable"])
+    return written.select("code", "slice_id", "fetched_at", "verdict", "cause", "n_lines")
 
 
 def attach_option_ids(spark: SparkSession, root: str) -> DataFrame:

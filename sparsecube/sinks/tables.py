@@ -60,13 +60,14 @@ DERIVED_TYPES = {"_siruta": T.LongType(), "_nivel": T.StringType(), "_tip": T.St
                  "_nume": T.StringType(), "_an": T.IntegerType()}
 
 
-def publish_table(tidy: DataFrame, idents: dict[str, str], path: str, table_comment: str = "",
+def publish_table(tidy: DataFrame, idents: dict[str, str], path: str, table: str, table_comment: str = "",
                   unit_comment: str | None = None) -> DataFrame:
     """Load one indicator's tidy observations as its own table.
 
     Columns get the safe identifiers of ``idents`` (derived columns take their
-    dimension's identifier plus the suffix, at most 63 characters), derived
-    columns are typed, and comments travel in the column metadata. The table
+    dimension's identifier plus the suffix, at most 63 characters) and derived
+    columns are typed. The session's catalogue lists it as ``table``, with its
+    own comment and those of its columns; the files lie at ``path``. The table
     is partitioned by year and sorted by locality code inside each partition,
     so the two common filters prune files.
     """
@@ -90,11 +91,13 @@ def publish_table(tidy: DataFrame, idents: dict[str, str], path: str, table_comm
             siruta_col = target
     out = tidy.select(*cols)
     writer_df = out.sortWithinPartitions(siruta_col) if siruta_col else out
-    writer = writer_df.write.mode("overwrite").option("comment", table_comment)
+    writer = writer_df.write.mode("overwrite").format("parquet").option("path", path)
     if year_col:
         writer = writer.partitionBy(year_col)
-    writer.parquet(path)
-    return tidy.sparkSession.read.parquet(path)
+    writer.saveAsTable(f"`{table}`")
+    comment = table_comment.replace("\\", "\\\\").replace("'", "\\'")
+    tidy.sparkSession.sql(f"COMMENT ON TABLE `{table}` IS '{comment}'")
+    return tidy.sparkSession.table(f"`{table}`")
 
 
 # ---------------------------------------------------------------- registry snapshot
@@ -115,12 +118,14 @@ def load_registry(spark: SparkSession, base: str, version: int = REGISTRY_VERSIO
     """Load the newest snapshot: ``(records, set_aside)``.
 
     Records of another layout version are set aside instead of loaded. A
-    missing snapshot loads as ``(None, None)``, which callers treat as "no
-    registry yet", not as an error.
+    missing snapshot is no error: with a ``schema`` it loads as two tables of
+    it without rows, else as ``(None, None)``.
     """
     current = read_current(spark, base)
     if current is None:
-        return None, None
+        if schema is None:
+            return None, None
+        current = spark.createDataFrame([], schema)
     return current.where(F.col("registry_version") == version), current.where(
         F.col("registry_version") != version
     )

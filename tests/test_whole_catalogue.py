@@ -245,3 +245,43 @@ def test_validation_goes_on_where_it_stopped(spark, data_dir, tmp_path, monkeypa
     with pytest.raises(ValueError, match="NOSUCH"):
         observations.validate_registry(spark, root, base, codes=["NOSUCH"])
     assert storage.committed_versions(spark, f"{base}/registry")
+
+
+# ---------------------------------------------------------------- what is set aside, and comments
+
+def test_bad_bodies_and_foreign_records_are_set_aside(spark, data_dir, tmp_path):
+    # made-up bodies: a good one, a blank one and one with a field too many
+    bodies = {"good": "Sexe, Valoare\nTotal, 5\n", "empty_body": " ", "wrong_columns": "Sexe, Valoare\nTotal, x, 5"}
+    rows = [(verdict, 0, body) for verdict, body in bodies.items()]
+    table = spark.createDataFrame(rows, "code string, slice_id int, body string").withColumn("fetched_at", F.current_timestamp())
+    table.write.parquet(str(tmp_path / "responses.parquet"))
+    verdicts = observations.triage_responses(spark, str(tmp_path), str(tmp_path / "bodies")).collect()
+    assert {r.code: r.verdict for r in verdicts} == {verdict: verdict for verdict in bodies}
+    aside = spark.read.parquet(str(tmp_path / "bodies")).where("not usable").collect()
+    assert {r.verdict: r.body for r in aside} == {v: b for v, b in bodies.items() if v != "good"}
+    root = str(data_dir / "odd")
+    schema = spark.read.parquet(f"{root}/registry_prev.parquet").schema
+    loaded, foreign = publishing.T.load_registry(spark, str(tmp_path / "none"), schema=schema)
+    assert loaded.isEmpty() and foreign.isEmpty() and loaded.schema == schema
+
+
+def test_a_published_table_keeps_its_comments(spark, tmp_path):
+    tidy = spark.createDataFrame([("Total", 2001, 4.5)], "Sexe string, Ani_an int, Valoare double")
+    publishing.T.publish_table(tidy, {"Sexe": "sexe", "Ani": "ani"}, str(tmp_path / "t"), "made_up", "The town's people. c:\\x", "persons")
+    about = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED made_up").collect()}
+    assert about["Comment"] == "The town's people. c:\\x"
+    assert {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE made_up").collect()}["Valoare"] == "Valoare (persons)"
+    spark.sql("DROP TABLE made_up")
+
+
+def test_options_of_a_kind(spark, data_dir):
+    from sparsecube.operators.hierarchy import list_options, option_depths, select_kind
+
+    docs = documents(spark, str(data_dir / "sf0.001"))
+    leaves = defaultdict(list)
+    for r in select_kind(option_depths(docs), "leaves").orderBy("option_pos").collect():
+        leaves[r.code, r.dim_index].append((r.option_pos, r.label))
+    got = defaultdict(list)
+    for r in list_options(docs, 3, kind="leaves").orderBy("option_pos").collect():
+        got[r.code, r.dim_index].append((r.option_pos, r.label))
+    assert got == {key: rows[:3] for key, rows in leaves.items()} and got
