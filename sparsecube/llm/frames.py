@@ -50,14 +50,17 @@ def keep_documents(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) ->
     """The rows of ``docs`` whose ``doc_id`` is in what ``judge`` makes of them, with the columns of ``docs``.
 
     A document without an id is judged by its text, under an id of its own, and still has none
-    afterwards. A document that ``docs`` repeats (same id, same text) is returned once. Only
-    ids that occur more than once are looked at for that, so other rows aren't grouped.
+    afterwards. A document that ``docs`` repeats (same id, same text) is returned once, unless
+    ``judge`` also returns ``uses``: then as often as that says. Only ids that occur more than
+    once are looked at for repeats, so other rows aren't grouped.
     """
     own = NO_ID - F.pmod(F.xxhash64("text"), F.lit(1 << 61))
     named = docs.withColumn("doc_id", F.coalesce("doc_id", own))
     row = named.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    ids = judge(named).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = row.join(ids, F.col("row.doc_id") == F.col("kept_id"), "left_semi")
+    judged = judge(named)
+    uses = F.col("uses") if "uses" in judged.columns else F.lit(1)
+    ids = judged.groupBy(F.col("doc_id").alias("kept_id")).agg(F.max(uses).alias("uses"))
+    rows = row.join(ids, F.col("row.doc_id") == F.col("kept_id")).select("row", "uses")
     repeated = saved(
         named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("again_id"))
     )
@@ -67,8 +70,10 @@ def keep_documents(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) ->
         first = (
             rows.join(small, twice, "left_semi")
             .groupBy(F.col("row.doc_id"), F.sha2(F.col("row.text"), 256))
-            .agg(F.first("row").alias("row"))
-            .select("row")
+            .agg(F.first("row").alias("row"), F.max("uses").alias("uses"))
+            .select("row", "uses")
         )
         rows = rows.join(small, twice, "left_anti").unionAll(first)
+    if "uses" in judged.columns:
+        rows = rows.where("uses > 0").select("row", F.explode(F.sequence(F.lit(1), "uses")))
     return rows.select("row.*").withColumn("doc_id", F.when(F.col("doc_id") > NO_ID, F.col("doc_id")))

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 PASSAGE = 512
 INPUTS, HIDDEN, GATES = 257, 32, 16
-# The labelled documents a model learns from: at most about this many, none longer than this.
-TRAINING_DOCUMENTS = 4000
-TRAINING_CHARS = 100_000
+# A model learns from about this many labelled documents at most, and from so many passages spread over each.
+TRAINING_DOCUMENTS, TRAINING_PASSAGES = 4000, 128
 
 
 def passages(text: bytes) -> np.ndarray:
@@ -80,7 +79,7 @@ class AttentionModel:
             for start in range(0, len(order), batch):
                 some = [bags[i] for i in order[start:start + batch]]
                 first = np.cumsum([0, *map(len, some[:-1])])
-                grads = self.gradients(np.concatenate(some), first, labels[order[start:start + batch]])
+                grads = self.gradients(np.concatenate(some).astype(np.float32), first, labels[order[start:start + batch]])
                 step += 1
                 for k, d in grads.items():
                     mean[k] += 0.1 * (d - mean[k])
@@ -88,20 +87,27 @@ class AttentionModel:
                     self.p[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> AttentionModel:
+def spread(bag: np.ndarray, most: int) -> np.ndarray:
+    """``bag``, or ``most`` of its rows at even distances from first to last if it has more."""
+    return bag if len(bag) <= most else bag[np.linspace(0, len(bag) - 1, most).astype(np.int64)]
+
+
+def train(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_passages: int = TRAINING_PASSAGES) -> AttentionModel:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the texts of ``docs``.
 
     About ``max_documents`` labelled documents are used, chosen by a hash of their
-    ids. Null labels are ignored. Without any label every score is 0.5.
+    ids, of any length: at most ``max_passages`` passages of each, spread over the whole
+    text. Null labels and null texts are ignored, and a repeated row counts as often as it
+    stands there. Without any label every score is 0.5.
     """
     labels = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
     share = min(1.0, max_documents / max(labels.count(), 1))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= F.lit(int(share * (1 << 30))))
-    texts = docs.where(F.length("text") <= TRAINING_CHARS).select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [passages(x.as_buffer().to_pybytes()).astype(np.float16).tobytes() for x in batch["text"]]
+            bags = [spread(passages(x.as_buffer().to_pybytes()), max_passages).astype(np.float16).tobytes() for x in batch["text"]]
             yield pa.record_batch([pa.array(bags, pa.binary()), batch["quality"], batch["doc_id"]], ["bag", "quality", "doc_id"])
 
     rows = (
@@ -112,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
     rows.sort(key=lambda r: (r["doc_id"], r["bag"]))
     model = AttentionModel()
     if rows:
-        bags = [np.frombuffer(r["bag"], np.float16).reshape(-1, INPUTS).astype(np.float32) for r in rows]
+        bags = [np.frombuffer(r["bag"], np.float16).reshape(-1, INPUTS) for r in rows]
         model.fit(bags, np.array([r["quality"] for r in rows], np.float32))
     else:
         model.p["score"][:] = 0

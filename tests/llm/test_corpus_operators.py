@@ -96,6 +96,22 @@ def test_exact_copies(docs):
         assert r.kept == (r.doc_id == r.keep_id)
 
 
+def test_copies_are_told_apart_when_chunks_share_identifiers(spark):
+    long = " ".join(prose(20, 20_000))  # over a hundred chunks
+    texts = [long, long.upper(), long[:-1] + "x", "x" + long[1:], "one", "two", "One", "", None, *(f"short {i}" for i in range(40))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    expected = sorted(exact_dedup.group_copies(rows).collect())
+    assert {r.doc_id: r.keep_id for r in expected}.items() >= {0: 1, 1: 1, 2: 2, 3: 3, 4: 6, 5: 5, 7: 8}.items()
+    assert sorted(exact_dedup.group_copies(rows, id_bits=3).collect()) == expected
+
+
+def test_large_groups_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "LARGE_GROUP", 5)
+    rows = spark.range(40).selectExpr("id as doc_id", "if(id < 30, 'same', concat('t', id div 2)) as text")
+    got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.group_copies(rows).collect()}
+    assert got == {i: (29, 30) if i < 30 else (i | 1, 2) for i in range(40)}
+
+
 def test_chunks_are_cut_alike_wherever_a_text_lies():
     text = " ".join(prose(8, 5000)).encode()
     assert b"".join(text[a:b] for a, b in zip([0, *exact_dedup.cut_points(text)], exact_dedup.cut_points(text), strict=False)) == text
@@ -204,6 +220,27 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert right > 0.97
 
 
+def test_quality_learns_from_long_texts_and_scores_odd_ones(spark, docs):
+    # Only texts over 100,000 characters have labels.
+    texts = [" ".join(prose(i, 20_000)) if i % 2 else "#$ 0101 %& " * 12_000 for i in range(12)]
+    long = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality_model.train(long, long.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality"))
+    got = {r.doc_id: r.score for r in quality_model.score_quality(long, model).collect()}
+    assert min(got[i] for i in range(1, 12, 2)) > 0.7 > 0.3 > max(got[i] for i in range(0, 12, 2))
+    odd = quality_model.score_quality(docs, model).collect()
+    assert len(odd) == docs.count() and all(0 <= r.score <= 1 for r in odd)
+    same = {r.doc_id: {x.score for x in odd if x.doc_id == r.doc_id} for r in odd}
+    assert all(len(scores) == 1 for scores in same.values()) and same[0] == same[1]
+    assert quality_model.score_quality(docs.limit(0), model).isEmpty()
+
+
+def test_passages_are_spread_over_the_whole_text():
+    bag = np.arange(1000)[:, None]
+    some = quality_model.spread(bag, 128)[:, 0]
+    assert len(some) == 128 and some[0] == 0 and some[-1] == 999 and np.diff(some).max() <= 8
+    assert len(quality_model.spread(bag[:5], 128)) == 5
+
+
 def test_quality_gradients_equal_differences():
     model = quality_model.AttentionModel()
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
@@ -246,7 +283,10 @@ def test_every_stage_takes_odd_and_empty_tables(spark, docs):
     for name, stage in corpus_pipeline.STAGES:
         for table in (docs, docs.limit(0)):
             out = stage(spark, table, "")
-            assert out.count() <= table.count(), name
+            if name == "source mixing":  # may use a document several times
+                assert out.subtract(table).isEmpty()
+            else:
+                assert out.count() <= table.count(), name
             if name != "tokens":
                 assert out.columns == docs.columns
 
@@ -263,6 +303,21 @@ def test_a_repeated_document_is_kept_once(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [6, 7]
 
 
+def test_documents_are_returned_as_often_as_they_are_used(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d")], "doc_id long, text string")
+    uses = F.when(F.col("text") == "b", 3).when(F.col("text") == "c", 0).otherwise(2)
+    kept = keep_documents(rows, lambda named: named.select("doc_id", uses.alias("uses")))
+    assert sorted((r.text for r in kept.collect())) == list("aabbbdd")
+
+
+def test_the_mixed_documents_have_the_target_weights(spark):
+    rows = [(i, f"w{i} " * 10, "en" if i % 20 else "fr", "one", 10) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    used = {r.lang: r["count"] for r in corpus_pipeline.mix_sources(spark, docs, "").groupBy("lang").count().collect()}
+    wanted = 400**0.7 / (400**0.7 + 7600**0.7)
+    assert abs(used["fr"] / sum(used.values()) - wanted) < 0.02 and used["fr"] > 400
+
+
 def test_documents_without_an_id_are_judged_one_by_one(spark):
     rows = spark.createDataFrame([(None, "good"), (None, "bad"), (3, "good"), (4, None)], "doc_id long, text string")
     kept = keep_documents(rows, lambda named: named.where("text = 'good'"))
