@@ -1,9 +1,10 @@
 """From raw documents to tokens: the corpus operators as stages over one table.
 
 Each stage reads what its predecessor kept and returns it without the documents it
-rejects; the last one returns tokens. ``run`` writes every stage's result as
-Parquet to the session's shared checkpoint folder and reads it back, so a stage
-never recomputes the ones before it.
+rejects; the last one returns tokens. Null and empty texts, repeated rows, ties and
+empty tables are treated as the stage's operator says, and texts of any length are
+read whole. ``run`` writes every stage's result as Parquet to the session's shared
+checkpoint folder and reads it back, so a stage never recomputes the ones before it.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a sample with the target weights uses, each once however often it is used."""
-    return keep_documents(docs, lambda named: mixing.mix(named).where("selected"))
+    """A sample of the documents with the target weights; one that it uses several times is there as often."""
+    return keep_documents(docs, lambda named: mixing.mix(named).where("selected").select("doc_id", "uses"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
