@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparsecube.functions import labels as L
+from sparsecube.sinks.storage import saved
 from sparsecube.sources.tables import bounded_broadcast
 
 LINE_KEY = ("code", "slice_id", "line_no")
@@ -43,10 +44,13 @@ def with_label_check(cells: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.withColumn("wrong_labels", wrong).drop("n_dims")
 
 
-def load_cells(obs_cells: DataFrame, docs: DataFrame) -> DataFrame:
-    """The typed cell table: latest landing per line, good lines only."""
-    latest = latest_lines(obs_cells)
-    checked = with_label_check(latest, docs)
+def checked_lines(obs_cells: DataFrame, docs: DataFrame) -> DataFrame:
+    """The latest landing of every line with ``wrong_labels``; saved, as good and bad lines are both read from it."""
+    return saved(with_label_check(latest_lines(obs_cells), docs))
+
+
+def good_lines(checked: DataFrame) -> DataFrame:
+    """The typed cell table: the lines of ``checked`` that have a label for every dimension."""
     return checked.where(~F.col("wrong_labels")).select(
         "code", "slice_id", "line_no", "labels",
         L.parse_value(F.col("value_text")).alias("value"),
@@ -55,9 +59,8 @@ def load_cells(obs_cells: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_lines(obs_cells: DataFrame, docs: DataFrame) -> DataFrame:
-    """Latest landed lines set aside because of a wrong label count."""
-    checked = with_label_check(latest_lines(obs_cells), docs)
+def quarantined_lines(checked: DataFrame) -> DataFrame:
+    """The lines of ``checked`` set aside because of a wrong label count."""
     return checked.where("wrong_labels").select(
         "code", "slice_id", "line_no", "labels", "value_text", "landed_at",
         F.lit("wrong_label_count").alias("reason"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparsecube.functions import labels as L
 from sparsecube.operators.cells import latest_lines
 from sparsecube.operators.layout import broadcast_layout, label_at
+from sparsecube.sinks.storage import saved
 
 
 def unit_year_cells(obs_cells: DataFrame, classified: DataFrame, unit_pos: str = "unit_dim",
@@ -57,12 +58,12 @@ def series_coverage(rows: DataFrame, keys: list[str], scope: list[str]) -> DataF
     year holding them.
 
     The lines are aggregated once, per ``(keys, year)`` with map-side partial
-    aggregation; everything after works on that aggregate, whose size per
-    indicator is its units times its years whatever the number of lines. The
+    aggregation. That aggregate, whose size per indicator is its units times
+    its years whatever the number of lines, is saved and read twice. The
     years of a scope are counted from partial aggregates and joined back, so no
     task gathers all units of a scope.
     """
-    per_year = rows.groupBy(*keys, "year").agg(F.min("value").alias("_mn"), F.max("value").alias("_mx"))
+    per_year = saved(rows.groupBy(*keys, "year").agg(F.min("value").alias("_mn"), F.max("value").alias("_mx")))
     scope_years = per_year.groupBy(*scope).agg(F.count_distinct("year").alias("_scope_years"))
     unit = Window.partitionBy(*keys)
     marked = (
@@ -159,10 +160,10 @@ def catalog_coverage(obs_cells: DataFrame, classified: DataFrame) -> DataFrame:
     """Per indicator with territory and time: units, years, and how many
     units hold every one of the indicator's years (null values count).
 
-    Lines are reduced once to distinct ``(code, unit, year)``; the year count of
-    each indicator is an aggregate of that result, joined back per unit."""
+    Lines are reduced once to distinct ``(code, unit, year)``, which is saved; the year
+    count of each indicator is an aggregate of it, joined back per unit."""
     rows = unit_year_cells(obs_cells, classified, unit_pos="place_dim").where(F.col("place_dim").isNotNull())
-    unit_years = rows.select("code", "unit_label", "year").distinct()
+    unit_years = saved(rows.select("code", "unit_label", "year").distinct())
     years = unit_years.groupBy("code").agg(F.count_distinct("year").alias("n_years"))
     per_unit = unit_years.groupBy("code", "unit_label").agg(F.count("*").alias("_years")).join(years, "code")
     out = per_unit.groupBy("code").agg(

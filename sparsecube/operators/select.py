@@ -8,7 +8,7 @@ option set, broadcast after a size check, on the observed labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparsecube.functions import labels as L
@@ -273,18 +273,38 @@ def dimension_aliases(classified: DataFrame) -> DataFrame:
     return out.select("code", "dim_index", F.coalesce(F.col("_alias"), F.col("label")).alias("alias"))
 
 
-def resolve_dimensions(classified: DataFrame, keys: DataFrame) -> DataFrame:
+def _with_levels(classified: DataFrame, gazetteer: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """``classified`` with ``levels``, the territorial levels that the options of each dimension cover."""
+    from sparsecube.operators.dimensions import dimension_levels, territorial_options
+
+    levels = dimension_levels(territorial_options(classified, gazetteer, vocab), vocab).select("code", "dim_index", "levels")
+    return classified.join(levels, ["code", "dim_index"], "left")
+
+
+def _meaning_rank(word: Column) -> Column:
+    """How well a dimension of ``_with_levels`` fits ``word``: 1 is best, null not at all."""
+    label = F.lower(L.strip(F.coalesce(F.col("label"), F.lit(""))))
+    return (
+        F.when((word == "teritoriu") & F.col("is_locality"), 1)
+        .when((word == "teritoriu") & F.col("is_territorial"), 2)
+        .when(F.col("is_territorial") & F.coalesce(F.array_contains("levels", word), F.lit(False)), 3)
+        .when(F.col("role") == word, 4)
+        .when(label == F.lower(word), 5)
+        .when(F.contains(label, F.lower(word)), 6)
+    )
+
+
+def resolve_dimensions(classified: DataFrame, gazetteer: DataFrame, keys: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
     """Match caller keys ``(code, key)`` to dimensions, both ways.
 
     Strict (for filters): the label equal to the key ignoring case and outer
     space, else the only label containing it; none or several is an error,
-    reported in ``strict_error``. Lenient (for listings): the first hit of
-    dimension index, ``teritoriu``, level-bearing territory, role, exact label,
-    then substring.
+    reported in ``strict_error``. Lenient (for listings): the dimension with that
+    index, else the one that ``locate_dimensions`` gives for the word.
     """
     lab = F.lower(L.strip(F.coalesce(F.col("label"), F.lit(""))))
     k = F.lower(L.strip(F.col("key")))
-    dims = classified.select("code", "dim_index", "label", "role", "is_territorial")
+    dims = _with_levels(classified, gazetteer, vocab).select("code", "dim_index", "label", "role", "is_territorial", "is_locality", "levels")
     j = keys.join(dims, "code")
     exact = lab == k
     sub = lab.contains(k)
@@ -299,13 +319,7 @@ def resolve_dimensions(classified: DataFrame, keys: DataFrame) -> DataFrame:
         .when(F.col("_ns") == 0, F.lit("unknown"))
         .when(F.col("_ns") > 1, F.lit("ambiguous"))
     )
-    tier = (
-        F.when(F.col("key").try_cast("int").eqNullSafe(F.col("dim_index")), 1)
-        .when((k == "teritoriu") & F.col("is_territorial"), 2)
-        .when(k == F.col("role"), 4)
-        .when(exact, 5)
-        .when(sub, 6)
-    )
+    tier = F.when(F.col("key").try_cast("int").eqNullSafe(F.col("dim_index")), 0).otherwise(_meaning_rank(k))
     lenient = j.where(tier.isNotNull()).groupBy("code", "key").agg(
         F.min_by("dim_index", F.struct(tier, F.col("dim_index"))).alias("lenient_dim")
     )
@@ -325,20 +339,9 @@ def locate_dimensions(classified: DataFrame, gazetteer: DataFrame, words: tuple[
     with options of that level; a dimension of that role; one whose label is the word, in any
     case; one whose label holds it. The lowest position wins. Words without a match give no row.
     """
-    from sparsecube.operators.dimensions import dimension_levels, territorial_options
-
-    levels = dimension_levels(territorial_options(classified, gazetteer, vocab), vocab).select("code", "dim_index", "levels")
-    dims = classified.join(levels, ["code", "dim_index"], "left").select("*", F.explode(F.array(*map(F.lit, words))).alias("word"))
-    word, label = F.col("word"), L.strip(F.coalesce(F.col("label"), F.lit("")))
-    rank = (
-        F.when((word == "teritoriu") & F.col("is_locality"), 1)
-        .when((word == "teritoriu") & F.col("is_territorial"), 2)
-        .when(F.col("is_territorial") & F.coalesce(F.array_contains("levels", word), F.lit(False)), 3)
-        .when(F.col("role") == word, 4)
-        .when(F.lower(label) == F.lower(word), 5)
-        .when(F.contains(F.lower(label), F.lower(word)), 6)
-    )
-    best = dims.withColumn("rank", rank).where("rank is not null").groupBy("code", "word").agg(
+    dims = _with_levels(classified, gazetteer, vocab).select("*", F.explode(F.array(*map(F.lit, words))).alias("word"))
+    label = L.strip(F.coalesce(F.col("label"), F.lit("")))
+    best = dims.withColumn("rank", _meaning_rank(F.col("word"))).where("rank is not null").groupBy("code", "word").agg(
         F.min(F.struct("rank", "dim_index", label.alias("label"))).alias("found")
     )
     return best.select("code", "word", "found.dim_index", "found.label")

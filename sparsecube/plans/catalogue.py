@@ -161,13 +161,13 @@ def dimension_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """Resolve, for every indicator, the first word of each dimension label
-    and the role keyword ``teritoriu``, strictly and leniently."""
+    """Resolve, for every indicator, the first word of each dimension label and
+    the words for territories, levels and roles, strictly and leniently."""
     cls = classified(spark, root)
     words = cls.select("code", F.split(L.strip(F.coalesce("label", F.lit(""))), r"\s+")[0].alias("key"))
-    roles = cls.select("code", F.lit("teritoriu").alias("key"))
+    roles = cls.select("code", F.explode(F.array(*map(F.lit, S.LOOKUP_WORDS))).alias("key"))
     keys = words.unionByName(roles).where(F.col("key") != "").distinct()
-    return S.resolve_dimensions(cls, keys)
+    return S.resolve_dimensions(cls, gazetteer(spark, root), keys)
 
 
 # ---------------------------------------------------------------- levels and options

@@ -35,9 +35,9 @@ def load_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     they hold, so rerunning over the same landings leaves the same tables.
     """
     base = (out or fresh_dir(spark, "cells")).rstrip("/")
-    obs, docs = cells(spark, root), documents(spark, root)
-    T.write_table(CE.quarantined_lines(obs, docs), f"{base}/quarantine", partition_by=["code"])
-    return T.write_cells(CE.load_cells(obs, docs), f"{base}/cells")
+    checked = CE.checked_lines(cells(spark, root), documents(spark, root))
+    T.write_table(CE.quarantined_lines(checked), f"{base}/quarantine", partition_by=["code"])
+    return T.write_cells(CE.good_lines(checked), f"{base}/cells")
 
 
 def consolidate_slices(spark: SparkSession, root: str) -> DataFrame:
@@ -291,11 +291,11 @@ def _hierarchical_code(cls: DataFrame, docs: DataFrame) -> str:
     return row["code"] if row else LARGEST_LOCALITY_CUBE
 
 
-def recommended_extract(spark: SparkSession, root: str) -> DataFrame:
-    """The recommended slice of the catalogue's biggest hierarchical indicator."""
+def recommended_extract(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:
+    """The recommended slice of ``code``, else of the catalogue's biggest hierarchical indicator."""
     cls = classified(spark, root)
     docs = documents(spark, root)
-    code = _hierarchical_code(cls, docs)
+    code = code or _hierarchical_code(cls, docs)
     return K.recommended_extract(cells(spark, root), docs, cls, gazetteer(spark, root), code)
 
 
@@ -310,10 +310,10 @@ def _wide_code(spark: SparkSession, root: str, cls: DataFrame) -> str:
     return row["code"]
 
 
-def wide(spark: SparkSession, root: str) -> DataFrame:
-    """One column per year for the largest indicator that can be pivoted."""
+def wide(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:
+    """One column per year for ``code``, else for the largest indicator that can be pivoted, which takes reading all cells."""
     cls = classified(spark, root)
-    code = _wide_code(spark, root, cls)
+    code = code or _wide_code(spark, root, cls)
     dims = K.cube_dimensions(cls, code)
     tidy = K.extract(cells(spark, root), documents(spark, root), cls, gazetteer(spark, root), code, level=None)
     return K.wide(tidy, dims)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparsecube.functions import labels as L
 from sparsecube.operators.registry import REGISTRY_VERSION
 from sparsecube.sinks.storage import exists, read_current, saved, write_version
 from sparsecube.sources.tables import bounded_broadcast
@@ -189,13 +190,14 @@ def selection_hash(code, selection_text, last_updated) -> F.Column:
     return F.substring(F.sha2(F.concat_ws("|", code, selection_text, F.coalesce(last_updated, F.lit(""))), 256), 1, 16)
 
 
-def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_updated: str | None, code: str,
+def write_slices(rows: DataFrame, slice_col: str, options: DataFrame, selection_text: str, last_updated: str | None, code: str,
                  out_path: str, manifest_path: str, bad: F.Column | None = None,
                  max_records_per_file: int = 1_000_000) -> DataFrame:
     """Save an extract as resumable slices and record each in a manifest.
 
-    Slices are numbered by the dense rank of ``slice_col`` (a county or the
-    largest dimension). A slice holding a ``bad`` row is recorded as an error
+    There is one slice for each option of the dimension in ``slice_col`` (a county or the
+    largest dimension), numbered by its ``option_id`` in ``options``, so options that come
+    or go elsewhere change no other slice. Labels that no option has share slice -1. A slice holding a ``bad`` row is recorded as an error
     and not written; the others go on. Slices already done for the same
     selection are skipped, and new ones are written with dynamic partition
     overwrite, so a rerun after a stop writes only what is missing. The
@@ -203,10 +205,9 @@ def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_upda
     """
     spark = rows.sparkSession
     h = selection_hash(F.lit(code), F.lit(selection_text), F.lit(last_updated))
-    # one row per option of the slicing dimension, so numbering them in one task is cheap
-    keys = rows.select(F.col(f"`{slice_col}`").alias("_k")).distinct()
-    numbered = keys.withColumn("slice_id", (F.dense_rank().over(Window.orderBy(F.col("_k").asc_nulls_first())) - 1))
-    tagged = rows.join(bounded_broadcast(numbered), F.col(f"`{slice_col}`").eqNullSafe(F.col("_k"))).drop("_k")
+    numbered = options.groupBy(L.match_key("label").alias("_k")).agg(F.min("option_id").cast("long").alias("slice_id"))
+    tagged = rows.join(bounded_broadcast(numbered), L.match_key(F.col(f"`{slice_col}`")) == F.col("_k"), "left").drop("_k")
+    tagged = tagged.withColumn("slice_id", F.coalesce("slice_id", F.lit(-1)))
     tagged = tagged.withColumn("selection_hash", h).withColumn("_bad", bad if bad is not None else F.lit(False))
     per_slice = tagged.groupBy("selection_hash", "slice_id").agg(
         F.count("*").alias("n_rows"), F.bool_or("_bad").alias("_bad")
@@ -221,7 +222,7 @@ def write_slices(rows: DataFrame, slice_col: str, selection_text: str, last_upda
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("selection_hash", "slice_id").parquet(out_path))
     entries = todo.select(
-        F.lit(code).alias("code"), "selection_hash", F.col("slice_id").cast("int").alias("slice_id"),
+        F.lit(code).alias("code"), "selection_hash", "slice_id",
         F.when(F.col("_bad"), F.lit("error")).otherwise(F.lit("ok")).alias("status"),
         F.when(~F.col("_bad"), F.col("n_rows")).alias("n_rows"),
         F.when(F.col("_bad"), F.lit("slice holds rows set aside")).alias("error"),

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from sparsecube.operators import cube as K
 from sparsecube.operators.dimensions import classify_dimensions
-from sparsecube.operators.registry import size_profile
+from sparsecube.operators.quality import audit_standardization
+from sparsecube.operators.registry import size_profile, validation_report
+from sparsecube.operators.select import resolve_dimensions
 from sparsecube.plans import catalogue, observations
 from sparsecube.plans.inputs import classified, documents, gazetteer
 from sparsecube.sources.metadata import current_documents
@@ -289,3 +291,61 @@ def test_indicator_overview_joins_its_parts(spark, built):
     assert (pop["units"], pop["levels"], pop["finest_level"]) == ("Numar persoane", "national,judet,localitate", "localitate")
     assert (pop["n_periods"], pop["first_year"], pop["last_year"], pop["break_years"]) == (2, 2020, 2021, "2021")
     assert rows["ALT1C"]["levels"] == "" and rows["ALT1C"]["n_periods"] is None
+
+
+def pop_args(spark, built):
+    return (spark.read.parquet(f"{built}/obs_cells.parquet"), documents(spark, built), classified(spark, built), gazetteer(spark, built), "POP1A")
+
+
+def test_select_where_keeps_the_lines_of_options_that_fit(spark, built):
+    got = K.extract(*pop_args(spark, built), level=None, select={"Sexe": ~F.col("is_total")}, tidy=False)
+    alba, abrud, cluj = "1017 MUNICIPIUL ALBA IULIA", "1222 ORAS ABRUD", "54975 MUNICIPIUL CLUJ-NAPOCA"
+    assert {tuple(r) for r in got.select("Sexe", "Localitati", "Ani", "Valoare").collect()} == {
+        ("Masculin", alba, "Anul 2020", 106.0), ("Masculin", alba, "Anul 2021", 107.0), ("Masculin", abrud, "Anul 2020", 108.0),
+        ("Masculin", cluj, "Anul 2020", 109.0), ("Masculin", cluj, "Anul 2021", 110.0)}
+    with pytest.raises(ValueError):
+        K.extract(*pop_args(spark, built), level=None, select={"Sexe": F.lit(False)}, tidy=False)
+
+
+def test_recommended_extract_takes_groups_and_the_finest_level(spark, built):
+    got = observations.recommended_extract(spark, built, "TRE1B").select("`Activitati CAEN Rev.2`", "Ani", "Valoare").collect()
+    assert [tuple(r) for r in got] == [("Total", "Anul 2020", -3.0)]
+    places = observations.recommended_extract(spark, built, "POP1A").select("Sexe", "Localitati", "Ani_an", "Valoare").collect()
+    assert sorted(map(tuple, places), key=str) == [
+        ("Total", "1017 MUNICIPIUL ALBA IULIA", 2020, 5.0), ("Total", "1017 MUNICIPIUL ALBA IULIA", 2021, 102.0),
+        ("Total", "1222 ORAS ABRUD", 2020, 103.0), ("Total", "54975 MUNICIPIUL CLUJ-NAPOCA", 2020, 104.0),
+        ("Total", "54975 MUNICIPIUL CLUJ-NAPOCA", 2021, None)]
+
+
+def test_check_selection_tells_lost_filters_from_cuts(spark, built):
+    dims = K.cube_dimensions(classified(spark, built), "POP1A")
+    whole = K.extract(*pop_args(spark, built), level=None, tidy=False)
+    got = K.check_selection(whole, dims, {0: 1, 2: 4, 3: 2, 1: 3})
+    assert {tuple(r) for r in got.collect()} == {
+        (0, "Sexe", 1, 2, "filter_lost"), (1, "Judete", 3, 2, "cut_or_missing"), (2, "Localitati", 4, 4, "ok"), (3, "Ani", 2, 2, "ok")}
+
+
+def test_validation_report(spark):
+    registry = spark.createDataFrame(
+        [("B", "ok", True, True), ("A", "ok", True, False), ("C", None, False, False), ("D", "error", None, None)],
+        "code string, validation string, has_localities boolean, has_siruta boolean")
+    assert {tuple(r) for r in validation_report(registry).collect()} == {
+        ("ok", 2, "A,B"), ("unvalidated", 1, "C"), ("error", 1, "D"), ("localities_without_siruta", 1, "A")}
+
+
+def test_audit_standardization(spark, built):
+    assert {tuple(r) for r in observations.audit_standardization(spark, built).collect()} == {
+        (code, False, False, False) for code in ("POP1A", "REG1E", "TRE1B")}
+    cells = spark.createDataFrame([("REG1E", ["somewhere", "some time"]), ("TRE1B", ["Total"])], "code string, labels array<string>")
+    got = audit_standardization(cells, classified(spark, built), gazetteer(spark, built))
+    assert {tuple(r) for r in got.collect()} == {("REG1E", True, True, False), ("TRE1B", False, False, True)}
+
+
+def test_resolve_dimensions(spark, built):
+    keys = ("Sexe", " judete ", "judet", "localitate", "teritoriu", "timp", "um", "a", "3", "9")
+    keys = spark.createDataFrame([("POP1A", k) for k in keys], "code string, key string")
+    got = resolve_dimensions(classified(spark, built), gazetteer(spark, built), keys)
+    assert {r.key: tuple(r)[2:] for r in got.collect()} == {
+        "Sexe": (0, None, 0), " judete ": (1, None, 1), "judet": (1, None, 1), "localitate": (None, "unknown", 2),
+        "teritoriu": (None, "unknown", 2), "timp": (None, "unknown", 3), "um": (4, None, 4), "a": (None, "ambiguous", 2),
+        "3": (None, "unknown", 3), "9": (None, "unknown", None)}

@@ -18,6 +18,7 @@ from sparsecube.plans import catalogue, observations, publishing
 from sparsecube.plans.inputs import LARGEST_LOCALITY_CUBE, classified, documents, gazetteer
 from sparsecube.sinks import tables as T
 from sparsecube.sinks.storage import fresh_dir
+from sparsecube.sources.metadata import option_rows
 
 
 def rows(df):
@@ -113,14 +114,29 @@ def test_write_slices_rerun_writes_only_missing(spark, small):
     raw = K.extract(spark.read.parquet(f"{small}/obs_cells.parquet"), documents(spark, small), cls,
                     gazetteer(spark, small), LARGEST_LOCALITY_CUBE, level=None, tidy=False)
     base = fresh_dir(spark, "slices-test")
-    m1 = T.write_slices(raw, county.column, "all", "01-01-2026", LARGEST_LOCALITY_CUBE, f"{base}/d", f"{base}/m")
+    options = option_rows(cls.where((F.col("code") == LARGEST_LOCALITY_CUBE) & (F.col("dim_index") == county.index)))
+    m1 = T.write_slices(raw, county.column, options, "all", "01-01-2026", LARGEST_LOCALITY_CUBE, f"{base}/d", f"{base}/m")
     n1 = m1.count()
-    m2 = T.write_slices(raw, county.column, "all", "01-01-2026", LARGEST_LOCALITY_CUBE, f"{base}/d", f"{base}/m")
+    m2 = T.write_slices(raw, county.column, options, "all", "01-01-2026", LARGEST_LOCALITY_CUBE, f"{base}/d", f"{base}/m")
     assert m2.count() == n1
     landed = spark.read.parquet(f"{base}/d")
     assert landed.count() == raw.count() == m1.agg(F.sum("n_rows")).first()[0]
 
 
+def test_a_new_option_changes_no_other_slice(spark):
+    options = [("TOTAL", 7), ("Alba", 30), ("Cluj", 20)]
+    lines = [("Alba", 1.0), ("Cluj", 2.0), ("Cluj", 3.0)]
+
+    def numbers(options, lines):
+        base = fresh_dir(spark, "slices-test")
+        rows, options = spark.createDataFrame(lines, "Judete string, Valoare double"), spark.createDataFrame(options, "label string, option_id long")
+        T.write_slices(rows, "Judete", options, "all", None, "X", f"{base}/d", f"{base}/m")
+        return {r.Judete: r.slice_id for r in spark.read.parquet(f"{base}/d").collect()}
+
+    assert numbers(options, lines) == {"Alba": 30, "Cluj": 20}
+    assert numbers([("Arad", 25), *options], [("Arad", 4.0), *lines, ("nowhere", 5.0)]) == {"Alba": 30, "Arad": 25, "Cluj": 20, "nowhere": -1}
+
+
 def test_export_csv_round_trip(spark, small):
     tidy = publishing._tidy(spark, small)
     out = fresh_dir(spark, "csv-test")
@@ -215,6 +231,24 @@ def test_observation_plans_stay_in_the_jvm(spark, small, job):
         assert name not in plan, f"{job.__name__}: {name}"
 
 
+@pytest.mark.parametrize("job", [observations.coverage, observations.catalog_coverage, observations.load_cells])
+def test_cells_are_read_once(spark, small, tmp_path, monkeypatch, job):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(spark, root):
+        def count(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        cells = spark.read.parquet(f"{root}/obs_cells.parquet")
+        return cells.mapInArrow(count, cells.schema)
+
+    monkeypatch.setattr(observations, "cells", counted)
+    job(spark, small).collect()
+    assert reads.value == spark.read.parquet(f"{small}/obs_cells.parquet").count()
+
+
 def test_catalogue_refresh_resumes_without_redoing_stages(spark, small):
     from sparsecube.sinks.storage import committed_versions
 
