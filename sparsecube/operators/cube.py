@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sparsecube.functions import labels as L
 from sparsecube.functions.ranking import seeded_key
-from sparsecube.operators.cells import latest_lines
+from sparsecube.operators.cells import current_lines, latest_lines
 from sparsecube.operators.dimensions import gazetteer_keys, territorial_options, with_places
 from sparsecube.operators.hierarchy import kind_flags, option_depths
 from sparsecube.sources.metadata import dimension_rows
@@ -315,7 +315,7 @@ def extract(obs_cells: DataFrame, docs: DataFrame, classified: DataFrame, gazett
             )
     check_distinguishable(options, kept)
     # the latest landing of each line, and only lines with one label per dimension
-    cells = latest_lines(obs_cells.where(F.col("code") == code)).where(F.size("labels") == len(dims))
+    cells = current_lines(obs_cells.where(F.col("code") == code)).where(F.size("labels") == len(dims))
     facts = to_facts(filter_cells(cells, kept), dims)
     return standardize(facts, dims, gazetteer, vocab=vocab) if tidy else facts
 

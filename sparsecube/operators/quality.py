@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparsecube.functions import labels as L
+from sparsecube.functions.repeats import bitmap, with_mark
 from sparsecube.operators.cells import LINE_KEY, latest_lines
 from sparsecube.sources.tables import bounded_broadcast
 from sparsecube.vocabulary import DEFAULT, Vocabulary
@@ -181,11 +182,17 @@ def check_row_conservation(slice_log: DataFrame, obs_cells: DataFrame) -> DataFr
 
 def check_duplicate_keys(obs_cells: DataFrame) -> DataFrame:
     """Rows beyond the first per combination of dimension labels, per code;
-    values, slices and landing times play no part."""
-    per_key = obs_cells.groupBy("code", "labels").agg(F.count("*").alias("_n"))
-    return per_key.groupBy("code").agg(
-        F.sum("_n").cast("long").alias("n_rows"), F.sum(F.col("_n") - 1).cast("long").alias("duplicates")
-    )
+    values, slices and landing times play no part.
+
+    Combinations are counted by their hash first. Only the labels of those
+    whose hash comes again are shuffled and compared."""
+    key = F.xxhash64("code", "labels")
+    again = obs_cells.groupBy(key.alias("key")).count().where("count > 1").select("key")
+    repeated = with_mark(obs_cells.select("code", "labels"), key, bitmap(again)).where("_again")
+    duplicates = repeated.groupBy("code", "labels").count().groupBy("code").agg(F.sum(F.col("count") - 1).alias("duplicates"))
+    counts = obs_cells.groupBy("code").agg(F.count("*").alias("n_rows"), F.lit(0).cast("long").alias("duplicates"))
+    both = counts.unionByName(duplicates.withColumn("n_rows", F.lit(0).cast("long")))
+    return both.groupBy("code").agg(F.sum("n_rows").alias("n_rows"), F.sum("duplicates").alias("duplicates"))
 
 
 def pending_slices(slice_log: DataFrame, obs_cells: DataFrame) -> DataFrame:

@@ -13,26 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparsecube.functions import labels as L
-from sparsecube.operators.cells import latest_lines
+from sparsecube.operators.cells import current_lines, latest_lines
 from sparsecube.operators.layout import broadcast_layout, label_at
 from sparsecube.sinks.storage import saved
 
 
-def unit_year_cells(obs_cells: DataFrame, classified: DataFrame, unit_pos: str = "unit_dim",
-                    keep_labels: bool = False, total_label: str = "Total") -> DataFrame:
-    """Latest landed lines with ``unit_label``, ``year``, ``value`` and
-    ``at_total`` (every inner dimension's label is ``total_label``).
+def unit_year_columns(lines: DataFrame, classified: DataFrame, unit_pos: str = "unit_dim",
+                      keep_labels: bool = False, total_label: str = "Total") -> DataFrame:
+    """``lines`` with ``unit_label``, ``year``, ``value`` and ``at_total``
+    (every inner dimension's label is ``total_label``).
 
-    The labels a series needs are read before the landings are de-duplicated,
-    so the de-duplication shuffles a few short columns instead of every
-    line's whole label array (``keep_labels`` keeps the array for callers that
-    read more labels). Filtering happens after it, so the latest landing of a
-    line always wins. Lines of indicators without a time dimension, and lines
-    whose time label names no year, are dropped; ``unit_label`` is null
-    without territory.
+    ``keep_labels`` keeps the label array for callers that read more labels.
+    Lines of indicators without a time dimension are dropped; ``unit_label`` is
+    null without territory, ``year`` where the time label names none.
     """
     layout = broadcast_layout(classified)
-    joined = obs_cells.select("code", "slice_id", "line_no", "labels", "value_text", "landed_at").join(
+    joined = lines.select("code", "slice_id", "line_no", "labels", "value_text", "landed_at").join(
         layout, "code", "inner"
     ).where(F.col("time_dim").isNotNull())
     at_total = F.forall(
@@ -45,8 +41,18 @@ def unit_year_cells(obs_cells: DataFrame, classified: DataFrame, unit_pos: str =
         L.parse_value(F.col("value_text")).alias("value"),
         at_total.alias("at_total"),
     ] + (["labels"] if keep_labels else [])
-    latest = latest_lines(joined.select(*cols))
-    return latest.where(F.col("year").isNotNull())
+    return joined.select(*cols)
+
+
+def unit_year_cells(obs_cells: DataFrame, classified: DataFrame, unit_pos: str = "unit_dim") -> DataFrame:
+    """The latest landed lines that name a year, with :func:`unit_year_columns`.
+
+    The labels a series needs are read before the landings are de-duplicated,
+    so the de-duplication shuffles a few short columns instead of every
+    line's whole label array. Filtering happens after it, so the latest
+    landing of a line always wins.
+    """
+    return latest_lines(unit_year_columns(obs_cells, classified, unit_pos)).where("year is not null")
 
 
 def series_coverage(rows: DataFrame, keys: list[str], scope: list[str]) -> DataFrame:
@@ -118,8 +124,8 @@ def locality_coverage(obs_cells: DataFrame, classified: DataFrame, code: str) ->
     Keeps lines whose inner dimensions are all at ``Total`` and whose
     locality label is not the ``TOTAL`` of the locality dimension.
     """
-    cells = obs_cells.where(F.col("code") == code)
-    rows = total_cells(unit_year_cells(cells, classified, unit_pos="locality_dim"))
+    cells = current_lines(obs_cells.where(F.col("code") == code))
+    rows = total_cells(unit_year_columns(cells, classified, unit_pos="locality_dim")).where("year is not null")
     rows = rows.where(~L.is_exact_total(F.col("unit_label")))
     siruta = F.regexp_extract(F.coalesce(L.strip(F.col("unit_label")), F.lit("")), r"^([0-9]+)", 1)
     rows = rows.withColumn("siruta", F.when(siruta != "", siruta.try_cast("long")))
@@ -137,8 +143,8 @@ def county_series_totals(obs_cells: DataFrame, classified: DataFrame, code: str)
     Totals are selected, never summed from localities. If a county and year
     still hold several rows, the latest landed one wins.
     """
-    cells = obs_cells.where(F.col("code") == code)
-    rows = total_cells(unit_year_cells(cells, classified, unit_pos="locality_dim", keep_labels=True))
+    cells = current_lines(obs_cells.where(F.col("code") == code))
+    rows = total_cells(unit_year_columns(cells, classified, unit_pos="locality_dim", keep_labels=True)).where("year is not null")
     rows = rows.where(L.is_exact_total(F.col("unit_label")) & F.col("territory_dim").isNotNull())
     county_pos = _county_position(classified, code)
     rows = rows.join(county_pos, "code", "inner").withColumn("county", label_at("county_dim"))
