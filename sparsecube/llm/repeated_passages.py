@@ -17,7 +17,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparsecube.llm.frames import saved, sized
@@ -169,8 +169,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     once = named.join(sized(copies, "doc_id", "digest"), ["doc_id", "digest"], "left_anti").select("doc_id", "text")
 
     windows = candidate_windows(once, repeated_cells(once))
-    earliest = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    later = windows.join(earliest.drop("last_id"), ["h1", "h2"]).where("doc_id > first_id")
+    so_far = Window.partitionBy("h1", "h2").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = windows.withColumn("first_id", F.min("doc_id").over(so_far)).where("doc_id > first_id")  # windows are shuffled once
     starts = saved(later.groupBy("doc_id").agg(F.collect_list("start").alias("starts")))  # no longer than the text
 
     whole = docs.select("doc_id", text.alias("text"), digest.alias("digest"))
