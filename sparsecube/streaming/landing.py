@@ -17,6 +17,9 @@ from sparsecube.operators.cells import consolidate_slices
 from sparsecube.sinks.merged import merge_cells, read_cells
 from sparsecube.sinks.storage import checkpoint_root
 
+# Bytes of landed files in a batch.
+BATCH_SIZE = 1 << 30
+
 LANDED_SCHEMA = T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("slice_id", T.IntegerType()),
@@ -28,16 +31,16 @@ LANDED_SCHEMA = T.StructType([
 
 
 def stream_land_cells(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
-                      file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+                      file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the landing stream over every landed file under the folder
     ``source_dir`` whose name matches ``file_glob`` and return the resulting
-    cell table (read back from ``table_path``)."""
-    stream = (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    cell table (read back from ``table_path``).
+
+    A batch takes files up to ``BATCH_SIZE``, or ``max_files_per_trigger`` files if that is
+    given: every batch rewrites the partitions it touches, so small files are merged together.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    stream = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", file_glob).option(*limit).parquet(source_dir)
     checkpoint_root(spark)
     query = (
         stream.writeStream.foreachBatch(lambda batch, _epoch: merge_cells(consolidate_slices(batch), table_path))
