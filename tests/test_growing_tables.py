@@ -27,3 +27,12 @@ def test_small_landed_files_are_merged_together(spark, tmp_path):
     table = stream_land_cells(spark, str(tmp_path / "in"), f"{base}/cells", f"{base}/ckpt")
     assert sorted(r.value for r in table.collect()) == [0, 1, 2, 3, 4, 5]
     assert len(committed_versions(spark, f"{base}/cells/partitions")) == 1
+
+
+def test_wide_passes_over_monthly_figures(spark, monkeypatch):
+    again = [("YEARLY", 0, 0, ["a", "Anul 2020"], "2", 1)]  # a line that landed again is no repeat
+    months = [("MONTHLY", 0, i, ["a", f"Luna {m} 2020"], "1", 0) for i, m in enumerate(("Mai", "Iunie", "Iulie"))]
+    years = [("YEARLY", 0, i, ["a", f"Anul {2020 + i}"], "1", 0) for i in range(2)]
+    monkeypatch.setattr(observations, "cells", lambda *_: landed(spark, months + years + again))
+    dims = spark.createDataFrame([(c, i, bool(i), "timp" if i else "alt") for c in ("MONTHLY", "YEARLY") for i in (0, 1)], "code string, dim_index int, is_time boolean, role string")
+    assert observations._wide_code(spark, "", dims) == "YEARLY"
