@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparsecube.operators.cells import latest_lines
-from sparsecube.sinks.storage import read_current, write_version
+from sparsecube.operators.cells import latest_by_slice
+from sparsecube.sinks.storage import read_current, saved, write_version
 from sparsecube.sinks.tables import slice_block
 from sparsecube.sources.tables import bounded_broadcast
 
@@ -44,10 +44,10 @@ def merge_cells(updates: DataFrame, base: str) -> DataFrame:
     """
     spark, write = updates.sparkSession, uuid.uuid4().hex
     updates = updates.withColumn("slice_block", slice_block("slice_id"))
-    touched = updates.select(*PARTITION).distinct()
+    touched = saved(updates.select(*PARTITION).distinct())
     current = read_cells(spark, base, updates.drop("slice_block").schema).withColumn("slice_block", slice_block("slice_id"))
     current = current.join(bounded_broadcast(touched), list(PARTITION), "left_semi").select(*updates.columns)
-    merged = latest_lines(current.unionAll(updates)).withColumn("write", F.lit(write)).repartition(*PARTITION)
+    merged = latest_by_slice(current.unionAll(updates)).withColumn("write", F.lit(write))
     merged.write.mode("append").partitionBy("write", *PARTITION).parquet(f"{base}/lines")
 
     new = touched.withColumn("write", F.lit(write))
