@@ -36,3 +36,13 @@ def test_wide_passes_over_monthly_figures(spark, monkeypatch):
     monkeypatch.setattr(observations, "cells", lambda *_: landed(spark, months + years + again))
     dims = spark.createDataFrame([(c, i, bool(i), "timp" if i else "alt") for c in ("MONTHLY", "YEARLY") for i in (0, 1)], "code string, dim_index int, is_time boolean, role string")
     assert observations._wide_code(spark, "", dims) == "YEARLY"
+
+
+@pytest.mark.parametrize("job", [
+    observations.yearly_change,
+])
+def test_labels_of_lines_landed_once_are_not_shuffled(spark, data_dir, job):
+    """A shuffle of label arrays is allowed below a filter on lines that came again only."""
+    plan = job(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    windows = [i for i, line in enumerate(plan) if "row_number()" in line and "line_no" in line]
+    assert windows and all(any("_bits" in line for line in plan[i:i + 4]) for i in windows)
