@@ -45,6 +45,7 @@ def test_wide_passes_over_monthly_figures(spark, monkeypatch):
     observations.select_options,
     observations.select_where,
     observations.standardize,
+    observations.locality_rates,
 ])
 def test_labels_of_lines_landed_once_are_not_shuffled(spark, data_dir, job):
     """A shuffle of label arrays is allowed below a filter on lines that came again only."""
