@@ -21,6 +21,12 @@ def landed(spark, rows):
     return spark.createDataFrame([(*r[:5], DAY + dt.timedelta(days=r[5])) for r in rows], LANDED_SCHEMA)
 
 
+def test_repeated_keys_are_counted_by_their_labels(spark):
+    lines = landed(spark, [("A", 0, i, labels, "1", 0) for i, labels in enumerate([["a", "b"], ["a", "b"], ["ab", ""], ["a", "b"], ["", "ab"]])])
+    lines = lines.unionAll(landed(spark, [("B", 0, 0, ["a", "b"], "1", 0)]))
+    assert {tuple(r) for r in Q.check_duplicate_keys(lines).collect()} == {("A", 5, 2), ("B", 1, 0)}
+
+
 def test_small_landed_files_are_merged_together(spark, tmp_path):
     landed(spark, [("A", i, 0, ["x"], str(i), i) for i in range(6)]).repartition(6, "slice_id").write.parquet(str(tmp_path / "in"))
     base = fresh_dir(spark, "small-files")
