@@ -21,6 +21,15 @@ def landed(spark, rows):
     return spark.createDataFrame([(*r[:5], DAY + dt.timedelta(days=r[5])) for r in rows], LANDED_SCHEMA)
 
 
+def test_current_lines_are_the_latest_of_any_number_of_landings(spark):
+    rows = [("A", 0, i, [str(i)], f"{day}", day) for i in range(200) for day in range(1 + (i % 50 == 0) + 2 * (i % 70 == 0))]
+    rows += [("A", 1, 7, ["x"], "1", 0)] * 3 + [("B", 0, -5, ["y"], "1", 0), ("B", 0, -5, ["y"], "2", 1)]
+    lines = landed(spark, rows)
+    got = sorted(map(tuple, current_lines(lines).collect()))
+    assert got == sorted(map(tuple, latest_lines(lines).collect()))
+    assert len(got) == 202
+
+
 def test_repeated_keys_are_counted_by_their_labels(spark):
     lines = landed(spark, [("A", 0, i, labels, "1", 0) for i, labels in enumerate([["a", "b"], ["a", "b"], ["ab", ""], ["a", "b"], ["", "ab"]])])
     lines = lines.unionAll(landed(spark, [("B", 0, 0, ["a", "b"], "1", 0)]))
@@ -58,3 +67,11 @@ def test_labels_of_lines_landed_once_are_not_shuffled(spark, data_dir, job):
     plan = job(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
     windows = [i for i, line in enumerate(plan) if "row_number()" in line and "line_no" in line]
     assert windows and all(any("_bits" in line for line in plan[i:i + 4]) for i in windows)
+
+
+def test_equal_labels_count_once_in_totals(spark):
+    from sparsecube.operators.figures import _last_of_equal_labels
+
+    lines = landed(spark, [("A", 0, 0, ["a"], "1", 0), ("A", 1, 0, ["a"], "2", 1), ("A", 1, 1, ["b"], "3", 0)])
+    got = _last_of_equal_labels(lines.withColumn("value", F.col("value_text").cast("double"))).collect()
+    assert sorted((r.labels[0], r.value) for r in got) == [("a", 2.0), ("b", 3.0)]
