@@ -28,7 +28,9 @@ MATRIX_BYTES = 128
 # Encoded pieces a worker remembers between batches.
 REMEMBERED_PIECES = 200_000
 # Characters of text whose new pieces are encoded together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
+# Rows whose texts, ids and decoded bytes a worker holds at once.
+GROUP_ROWS = 2_000
 NO_PAIR = np.uint32(0xFFFFFFFF)
 
 
@@ -178,19 +180,33 @@ def _codec(tokens: tuple[bytes, ...]) -> Codec:
     return Codec(list(tokens))
 
 
-def _mapped(rows: DataFrame, source: str, target: str, tokens: list[bytes],
-            convert: Callable[[Codec, list], Iterable[bytes]], kept: list[str]) -> DataFrame:
-    """The columns ``kept`` of ``rows`` and the binary ``target``: ``convert`` of ``source``, batch by batch."""
+# Steps of a worker: the column that one reads, the binary column that it makes, and how.
+ENCODE = ("text", "ids", lambda codec, texts: codec.encode(texts))
+DECODE = ("ids", "bytes", lambda codec, ids: map(codec.decode, ids))
+
+
+def _mapped(rows: DataFrame, steps: list[tuple[str, str, Callable[[Codec, list], Iterable[bytes]]]],
+            tokens: list[bytes], kept: list[str]) -> DataFrame:
+    """The columns ``kept`` of ``rows`` and those that ``steps`` make, one after the other in the same worker."""
     vocabulary = rows.sparkSession.sparkContext.broadcast(tuple(tokens))
+    names = [*kept, *(target for _, target, _ in steps)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary.value)
         for batch in batches:
-            made = pa.array(convert(codec, batch[source].to_pylist()), pa.binary())
-            yield pa.record_batch([*batch.select(kept).columns, made], [*kept, target])
+            for start in range(0, batch.num_rows, GROUP_ROWS):
+                part = batch.slice(start, GROUP_ROWS)
+                columns = dict(zip(part.schema.names, part.columns, strict=True))
+                for source, target, convert in steps:
+                    columns[target] = pa.array(convert(codec, columns[source].to_pylist()), pa.binary())
+                yield pa.record_batch([columns[name] for name in names], names)
+
+    schema = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept] + [f"{target} binary" for _, target, _ in steps]
+    return rows.mapInArrow(run, ", ".join(schema))
 
-    schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
-    return rows.mapInArrow(run, f"{schema}, {target} binary")
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
 def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
@@ -200,18 +216,22 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     text counts as empty and gives no ids. Repeated rows are each returned; an
     empty table gives an empty result. No text is treated as a special token.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    return _mapped(texts, "text", "ids", tokens, lambda codec, x: codec.encode(x), ["doc_id"])
+    return _mapped(_texts(docs), [ENCODE], tokens, ["doc_id"])
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     """``doc_id``, ``ids`` and their ``bytes``, for every row of packed ``ids``."""
-    return _mapped(encoded.select("doc_id", "ids"), "ids", "bytes", tokens, lambda codec, x: map(codec.decode, x), ["doc_id", "ids"])
+    return _mapped(encoded.select("doc_id", "ids"), [DECODE], tokens, ["doc_id", "ids"])
+
+
+def round_trip(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`, by one worker a task instead of two that each hold the vocabulary."""
+    return _mapped(_texts(docs), [ENCODE, DECODE], tokens, ["doc_id"])
 
 
 def token_digests(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     """Per document the number of its tokens and digests of its ids and of the text decoded from them."""
-    return decode(encode(docs, tokens), tokens).select(
+    return round_trip(docs, tokens).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -129,6 +129,16 @@ def test_bpe_equals_the_reference_tokenizer_and_decodes_exactly(spark, docs):
         assert np.frombuffer(r.ids, "<u4").tolist() == other.encode_ordinary(texts[r.doc_id] or "")
 
 
+def test_texts_are_encoded_and_decoded_by_one_worker_a_task(spark, docs):
+    tokens = jobs.vocabulary(spark)
+    digests = bpe.token_digests(docs, tokens)
+    assert digests._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    two_steps = bpe.decode(bpe.encode(docs, tokens), tokens).selectExpr(
+        "doc_id", "cast(octet_length(ids) / 4 as long)", "sha2(ids, 256)", "sha2(bytes, 256)"
+    )
+    assert sorted(map(str, digests.collect())) == sorted(map(str, two_steps.toDF(*digests.columns).collect()))
+
+
 def test_near_copies(spark, docs):
     got = {r.doc_id: r.class_id for r in near_dedup.group_near_copies(docs).collect()}
     assert got[6] == got[7] == got[9] == 6 and got[8] == 8  # upper case makes other words
