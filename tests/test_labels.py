@@ -21,6 +21,16 @@ def test_values_keep_missing_apart_from_zero(spark):
     assert markers == [False, False, False, False, False, True, True, False, False, False, True, True, True, True]
 
 
+def test_only_texts_that_are_no_number_as_they_stand_are_trimmed(spark):
+    raw = ["5\n", "5\u0085", " 5.0", "5 ", "\t7 ", "8", "٣"]  # made-up line ends and digits
+    assert one_column(spark, raw, L.parse_value) == [5.0, 5.0, 5.0, 5.0, 7.0, 8.0, None]
+    assert one_column(spark, raw, L.is_marker) == [False] * 6 + [True]
+    lines = spark.createDataFrame([("8",)], "x string")
+    for figure in (L.parse_value("x"), L.is_marker("x")):
+        plan = lines.select(figure)._jdf.queryExecution().analyzed().toString()
+        assert plan.index("RLIKE(x") < plan.index("regexp_replace(x")
+
+
 def test_year_is_first_standalone_four_digits(spark):
     raw = ["Anul 2024", "Trimestrul II 2021", "Luna Martie 2022", "Anul necunoscut", "12345", "", None,
            "2021-2022", "x2020", "Anul\t1999 revizuit"]
