@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from sparsecube.operators import cells
 from sparsecube.operators import quality as Q
 from sparsecube.operators.cells import current_lines, latest_lines
 from sparsecube.plans import observations
@@ -75,3 +76,22 @@ def test_equal_labels_count_once_in_totals(spark):
     lines = landed(spark, [("A", 0, 0, ["a"], "1", 0), ("A", 1, 0, ["a"], "2", 1), ("A", 1, 1, ["b"], "3", 0)])
     got = _last_of_equal_labels(lines.withColumn("value", F.col("value_text").cast("double"))).collect()
     assert sorted((r.labels[0], r.value) for r in got) == [("a", 2.0), ("b", 3.0)]
+
+
+def test_tidy_table_has_no_folder_for_each_indicator(spark, data_dir, tmp_path):
+    """One indicator is read alone because its lines lie together in every file."""
+    out = str(tmp_path / "tidy")
+    got = observations.tidy_catalogue(spark, str(data_dir / "sf0.001"), out)
+    assert {p.name for p in (tmp_path / "tidy").iterdir() if p.is_dir()} <= {"fits=true", "fits=false"}
+    assert got.select("code").distinct().count() > 1
+    lines = spark.read.parquet(out).where("fits = 'true'").select(F.input_file_name().alias("file"), "code", "slice_id", "line_no")
+    files = {}
+    for r in lines.collect():
+        files.setdefault(r.file, []).append(tuple(r)[1:])
+    assert all(rows == sorted(rows) for rows in files.values())
+
+
+def test_large_tables_are_dealt_into_more_parts(spark, monkeypatch):
+    lines = landed(spark, [("A", i, 0, ["x"], "1", 0) for i in range(40)])
+    monkeypatch.setattr(cells, "LINES_IN_MEMORY", 2)
+    assert cells.dealt_by(lines, "code", "slice_id").rdd.getNumPartitions() == 20
