@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparsecube.functions import labels as L
 from sparsecube.functions.repeats import bitmap, with_mark
-from sparsecube.operators.cells import LINE_KEY, latest_lines
+from sparsecube.operators.cells import LINE_KEY, dealt_by, latest_lines
 from sparsecube.sources.tables import bounded_broadcast
 from sparsecube.vocabulary import DEFAULT, Vocabulary
 
@@ -184,10 +184,12 @@ def check_duplicate_keys(obs_cells: DataFrame) -> DataFrame:
     """Rows beyond the first per combination of dimension labels, per code;
     values, slices and landing times play no part.
 
-    Combinations are counted by their hash first. Only the labels of those
-    whose hash comes again are shuffled and compared."""
+    Combinations are counted by their hash first, in as many parts as it takes to
+    hold each in memory. Only the labels of those whose hash comes again are
+    shuffled and compared."""
     key = F.xxhash64("code", "labels")
-    again = obs_cells.groupBy(key.alias("key")).count().where("count > 1").select("key")
+    hashes = dealt_by(obs_cells.select(key.alias("key")), "key", n_lines=obs_cells.count())
+    again = hashes.groupBy("key").count().where("count > 1").select("key")
     repeated = with_mark(obs_cells.select("code", "labels"), key, bitmap(again)).where("_again")
     duplicates = repeated.groupBy("code", "labels").count().groupBy("code").agg(F.sum(F.col("count") - 1).alias("duplicates"))
     counts = obs_cells.groupBy("code").agg(F.count("*").alias("n_rows"), F.lit(0).cast("long").alias("duplicates"))

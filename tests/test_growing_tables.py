@@ -95,3 +95,11 @@ def test_large_tables_are_dealt_into_more_parts(spark, monkeypatch):
     lines = landed(spark, [("A", i, 0, ["x"], "1", 0) for i in range(40)])
     monkeypatch.setattr(cells, "LINES_IN_MEMORY", 2)
     assert cells.dealt_by(lines, "code", "slice_id").rdd.getNumPartitions() == 20
+
+
+def test_repeated_keys_are_counted_in_parts_that_fit_in_memory(spark, monkeypatch):
+    lines = landed(spark, [("A", 0, i, [str(i // 2)], "1", 0) for i in range(40)])
+    monkeypatch.setattr(cells, "LINES_IN_MEMORY", 2)
+    counted = Q.check_duplicate_keys(lines)
+    assert "REPARTITION_BY_NUM" in counted._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in counted.collect()] == [("A", 40, 20)]
