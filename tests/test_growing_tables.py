@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sparsecube.operators import cells
 from sparsecube.operators import quality as Q
 from sparsecube.operators.cells import current_lines, latest_lines
-from sparsecube.plans import observations
+from sparsecube.plans import observations, publishing
+from sparsecube.sinks import tables
 from sparsecube.sinks.storage import committed_versions, fresh_dir
 from sparsecube.streaming.landing import LANDED_SCHEMA, stream_land_cells
 
@@ -103,3 +104,10 @@ def test_repeated_keys_are_counted_in_parts_that_fit_in_memory(spark, monkeypatc
     counted = Q.check_duplicate_keys(lines)
     assert "REPARTITION_BY_NUM" in counted._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in counted.collect()] == [("A", 40, 20)]
+
+
+def test_slices_are_sorted_in_parts_that_fit_in_memory(spark, data_dir, monkeypatch):
+    dealt, deal = [], cells.dealt_by
+    monkeypatch.setattr(tables, "dealt_by", lambda lines, *key, n_lines: dealt.append((key, n_lines)) or deal(lines, *key, n_lines=n_lines))
+    manifest = publishing.slice_catalogue(spark, str(data_dir / "sf0.001"))
+    assert dealt == [(("code", "first_pos"), manifest.agg(F.sum("n_rows")).first()[0])]
