@@ -111,3 +111,12 @@ def test_slices_are_sorted_in_parts_that_fit_in_memory(spark, data_dir, monkeypa
     monkeypatch.setattr(tables, "dealt_by", lambda lines, *key, n_lines: dealt.append((key, n_lines)) or deal(lines, *key, n_lines=n_lines))
     manifest = publishing.slice_catalogue(spark, str(data_dir / "sf0.001"))
     assert dealt == [(("code", "first_pos"), manifest.agg(F.sum("n_rows")).first()[0])]
+
+
+def test_series_are_compared_in_parts_that_fit_in_memory(spark, data_dir, monkeypatch):
+    root = str(data_dir / "sf0.001")
+    usual = sorted(map(str, observations.yearly_change(spark, root).collect()))
+    monkeypatch.setattr(cells, "LINES_IN_MEMORY", 100)
+    changes = observations.yearly_change(spark, root)
+    assert "REPARTITION_BY_NUM" in changes._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, changes.collect())) == usual
